@@ -58,8 +58,40 @@ def assert_same_rows(df, tables_dir: str, sql: str) -> int:
     s = Counter(tuple(_norm(v) for v in r) for r in s_rows)
     d = Counter(tuple(_norm(v) for v in r) for r in d_rows)
     if s != d:
-        only_s = list((s - d).items())[:5]
-        only_d = list((d - s).items())[:5]
-        raise AssertionError(f"{len(s_rows)} spark rows vs {len(d_rows)} sql rows; "
-                             f"only in spark: {only_s}; only in sql: {only_d}")
+        rest_s, rest_d = list((s - d).elements()), list((d - s).elements())
+        if not _close_match(rest_s, rest_d):
+            raise AssertionError(f"{len(s_rows)} spark rows vs {len(d_rows)} sql rows; "
+                                 f"only in spark: {rest_s[:5]}; only in sql: {rest_d[:5]}")
     return len(s_rows)
+
+
+def _exact_part(row: tuple) -> tuple:
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def _close_match(rest_s: list[tuple], rest_d: list[tuple]) -> bool:
+    """Rows left over after exact matching differ only in float rounding."""
+    if len(rest_s) != len(rest_d):
+        return False
+    pool: dict[tuple, list[tuple]] = {}
+    for r in rest_d:
+        pool.setdefault(_exact_part(r), []).append(r)
+    for r in rest_s:
+        cands = pool.get(_exact_part(r), [])
+        for i, c in enumerate(cands):
+            if _close(r, c):
+                cands.pop(i)
+                break
+        else:
+            return False
+    return True
