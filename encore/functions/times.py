@@ -2,6 +2,9 @@
 
 All results are zone-less (`timestamp_ntz`) UTC values computed without reading the
 session time zone, so a job gives the same answer whatever `spark.sql.session.timeZone` is.
+Text fields are built from `hour`, `minute`, `year` and `month`, which read a zone-less value
+as it is; `date_format` would first convert it to an instant in the session zone, which moves
+wall-clock times that fall into a daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -70,23 +73,26 @@ def epoch_seconds_to_local(seconds: Column | str, hours: int = LOCAL_OFFSET_HOUR
 
 
 def clock_hm(ts: Column | str) -> Column:
-    """'HH:mm' text of a timestamp."""
-    return F.date_format(_col(ts), "HH:mm")
+    """'HH:mm' text of a zone-less timestamp."""
+    c = _col(ts)
+    return F.when(c.isNotNull(), F.format_string("%02d:%02d", F.hour(c), F.minute(c)))
 
 
 def clock_h(ts: Column | str) -> Column:
-    """Two-digit hour text of a timestamp."""
-    return F.date_format(_col(ts), "HH")
+    """Two-digit hour text of a zone-less timestamp."""
+    c = _col(ts)
+    return F.when(c.isNotNull(), F.format_string("%02d", F.hour(c)))
 
 
 def month_label(ts: Column | str) -> Column:
-    """'yyyy-MM' label of a timestamp or date."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """'yyyy-MM' label of a zone-less timestamp or date."""
+    c = _col(ts)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def day_label(ts: Column | str) -> Column:
-    """'yyyy-MM-dd' label of a timestamp or date."""
-    return F.date_format(_col(ts), "yyyy-MM-dd")
+    """'yyyy-MM-dd' label of a zone-less timestamp or date."""
+    return F.to_date(_col(ts)).cast("string")
 
 
 def month_index(ts: Column | str) -> Column:
@@ -103,9 +109,9 @@ def day_index(ts: Column | str) -> Column:
 def month_index_label(idx: Column | str) -> Column:
     """'yyyy-MM' label of a month index."""
     i = _col(idx)
-    return F.format_string("%04d-%02d", F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"))
+    return F.when(i.isNotNull(), F.format_string("%04d-%02d", F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int")))
 
 
 def day_index_label(idx: Column | str) -> Column:
     """'yyyy-MM-dd' label of a day index."""
-    return F.date_format(F.date_from_unix_date(_col(idx).cast("int")), "yyyy-MM-dd")
+    return F.date_from_unix_date(_col(idx).cast("int")).cast("string")
