@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from encore import schemas
 
 LOAD_ID = "load_id"
+VERSION_LOG = T.StructType([T.StructField(n, T.StringType(), True)
+                            for n in ("table_name", "version", "path", "published_at")])
 
 
 def new_load_id(prefix: str = "load") -> str:
@@ -130,14 +132,12 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        log = self.spark.createDataFrame([(table, version, path, local_now_iso())],
-                                         "table_name string, version string, path string, published_at string")
+        log = self.spark.createDataFrame([(table, version, path, local_now_iso())], VERSION_LOG)
         log.write.mode("append").parquet(self.versions_path())
         return path
 
     def current_path(self, table: str) -> str | None:
-        log = read_if_exists(self.spark, self.versions_path(),
-                             T.StructType.fromDDL("table_name string, version string, path string, published_at string"))
+        log = read_if_exists(self.spark, self.versions_path(), VERSION_LOG)
         if log is None:
             return None
         row = (log.filter(F.col("table_name") == table)

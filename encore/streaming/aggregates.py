@@ -23,12 +23,16 @@ from encore.plans.plays import ARTIST, NAME_COLUMNS, timed_plays
 from encore.sources.store import LOAD_ID, Store, read_if_exists
 from encore.streaming.ingest import batch_load_id, start_incremental_ingest
 
-PLAY_COUNT_DELTA = T.StructType.fromDDL("year_month string, artist string, n_plays bigint")
-SKIP_DELTA = T.StructType.fromDDL(
-    "master_metadata_track_name string, master_metadata_album_artist_name string, "
-    "master_metadata_album_album_name string, count_skipped bigint, count_unskipped bigint, count_total bigint")
-FRESHNESS = T.StructType.fromDDL(
-    "username string, table_name string, last_update timestamp_ntz, n_row bigint, n_updates bigint")
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+S, L = T.StringType(), T.LongType()
+PLAY_COUNT_DELTA = _schema(("year_month", S), ("artist", S), ("n_plays", L))
+SKIP_DELTA = _schema(*[(c, S) for c in NAME_COLUMNS],
+                     ("count_skipped", L), ("count_unskipped", L), ("count_total", L))
+FRESHNESS = _schema(("username", S), ("table_name", S), ("last_update", T.TimestampNTZType()), ("n_row", L),
+                    ("n_updates", L))
 
 
 def _write_delta(delta: DataFrame, path: str, load_id: str) -> None:
