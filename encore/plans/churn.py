@@ -30,22 +30,22 @@ def period_churn(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _status_rows(monthly, keys, P.MONTHLY).unionByName(_status_rows(daily, keys, P.DAILY))
 
 
-def churn_artist(raw: DataFrame) -> DataFrame:
+def churn_artist(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Lifecycle status of each artist in every UTC month and day it was played."""
-    plays = timed_plays(raw, ARTIST).withColumnRenamed(ARTIST, "artist_name")
+    plays = timed_plays(raw, ARTIST, offset_hours=offset_hours).withColumnRenamed(ARTIST, "artist_name")
     return period_churn(plays, ["artist_name"])
 
 
-def churn_tracks(raw: DataFrame) -> DataFrame:
+def churn_tracks(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Lifecycle status per (title, artist); a NULL title is a key value of its own."""
-    plays = (timed_plays(raw, ARTIST)
+    plays = (timed_plays(raw, ARTIST, offset_hours=offset_hours)
              .withColumnRenamed(TITLE, "track_name").withColumnRenamed(ARTIST, "artist_name"))
     return period_churn(plays, ["track_name", "artist_name"])
 
 
-def churn_artist_by_listener(raw: DataFrame) -> DataFrame:
+def churn_artist_by_listener(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """churn_artist per listener: key (username, artist)."""
-    plays = timed_plays(raw, ARTIST).withColumnRenamed(ARTIST, "artist_name")
+    plays = timed_plays(raw, ARTIST, offset_hours=offset_hours).withColumnRenamed(ARTIST, "artist_name")
     return period_churn(plays, ["username", "artist_name"])
 
 

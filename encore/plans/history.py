@@ -48,6 +48,20 @@ def failed_loads(events: DataFrame) -> DataFrame:
                     F.col("_last.state").alias("last_state"), F.col("_last.message").alias("last_message")))
 
 
+def audit_documents(events: DataFrame) -> DataFrame:
+    """The store's load events regrouped as one document per run, events in time order.
+
+    A run holds one event per table it wrote, so each collected list is a handful of rows.
+    """
+    event = F.struct(*[F.col(f) for f in schemas.LOAD_EVENT.fieldNames()])
+    return (events.groupBy("run_id")
+            .agg(F.min("update_timestamp").alias("_first"),
+                 F.array_sort(F.collect_list(event), lambda a, b: F.when(a["update_timestamp"] < b["update_timestamp"], -1)
+                              .when(a["update_timestamp"] > b["update_timestamp"], 1).otherwise(0))
+                 .alias("table_history"))
+            .select("run_id", F.substring("_first", 1, 10).alias("job_run_date"), "table_history"))
+
+
 def export_history_json(load_history: DataFrame, folder: str) -> None:
     """Write one JSON document per run: run_id, username, job_run_date and its event list."""
     (load_history.select("run_id", "username", "job_run_date", "table_history")

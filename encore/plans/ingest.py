@@ -24,7 +24,7 @@ LIBRARY_TABLES = {
 
 
 def load_table(store: Store, table: str, rows: DataFrame | None, schema: T.StructType,
-               load_id: str | None = None, dedupe: bool = True) -> DataFrame:
+               load_id: str | None = None, dedupe_first_load: bool = True) -> DataFrame:
     """Merge `rows` into raw table `table` and record the load; returns the audit event.
 
     `rows` None (no input files) records a failed event and stores nothing. Any error while
@@ -35,7 +35,7 @@ def load_table(store: Store, table: str, rows: DataFrame | None, schema: T.Struc
         return store.record(load_id, table, schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE,
                             message="no input files")
     try:
-        state, _ = store.merge_raw(table, rows, schema, load_id, dedupe=dedupe)
+        state, _ = store.merge_raw(table, rows, schema, load_id, dedupe_first_load=dedupe_first_load)
     except Exception as e:
         store.record(load_id, table, schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE, message=str(e)[:2000])
         raise
@@ -43,9 +43,10 @@ def load_table(store: Store, table: str, rows: DataFrame | None, schema: T.Struc
     return store.record(load_id, table, schemas.STATUS_SUCCESS, state, n_row=n_row, n_col=n_col)
 
 
-def ingest_extended_history(store: Store, plays: DataFrame | None, load_id: str | None = None) -> DataFrame:
+def ingest_extended_history(store: Store, plays: DataFrame | None, load_id: str | None = None,
+                            dedupe_first_load: bool = True) -> DataFrame:
     """Load extended play history into the raw plays table."""
-    return load_table(store, schemas.EXTENDED_TABLE, plays, schemas.RAW_PLAYS, load_id)
+    return load_table(store, schemas.EXTENDED_TABLE, plays, schemas.RAW_PLAYS, load_id, dedupe_first_load)
 
 
 def ingest_basic_history(store: Store, plays: DataFrame | None, load_id: str | None = None) -> DataFrame:

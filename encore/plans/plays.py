@@ -13,12 +13,13 @@ ALBUM = "master_metadata_album_album_name"
 NAME_COLUMNS = [TITLE, ARTIST, ALBUM]
 
 
-def timed_plays(raw: DataFrame, *required: str, ts: str = "ts") -> DataFrame:
+def timed_plays(raw: DataFrame, *required: str, ts: str = "ts", offset_hours: int = 0) -> DataFrame:
     """Raw plays placed in time: `utc` is the parsed UTC instant, rows without one are dropped.
 
-    `required` names columns that must be non-NULL as well.
+    `required` names columns that must be non-NULL as well. With `offset_hours`, `utc` is moved
+    to that fixed offset, so periods are local months and days instead of UTC ones.
     """
-    df = raw.withColumn("utc", times.parse_utc_instant(ts))
+    df = raw.withColumn("utc", times.shift_hours(times.parse_utc_instant(ts), offset_hours))
     cond = F.col("utc").isNotNull()
     for c in required:
         cond = cond & F.col(c).isNotNull()

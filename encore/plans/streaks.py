@@ -21,27 +21,28 @@ def monthly_chart(plays: DataFrame, key: str, k: int = CHART_SIZE) -> DataFrame:
     return P.top_k(counts, ["idx"], [F.desc("n"), F.asc(key)], k)
 
 
-def streaks_artist(raw: DataFrame, k: int = CHART_SIZE) -> DataFrame:
+def streaks_artist(raw: DataFrame, k: int = CHART_SIZE, offset_hours: int = 0) -> DataFrame:
     """Chart status of each monthly top-k artist: first entry, consecutive month, or after a gap."""
-    plays = timed_plays(raw, ARTIST).withColumnRenamed(ARTIST, "artist")
+    plays = timed_plays(raw, ARTIST, offset_hours=offset_hours).withColumnRenamed(ARTIST, "artist")
     chart = monthly_chart(plays, "artist", k).select("artist", "idx")
     return (P.chart_status(chart, ["artist"])
             .select(P.period_label("idx", P.MONTHLY).alias("year_month"), "artist",
                     F.col("status").alias("streak_status")))
 
 
-def chart_runs(raw: DataFrame, k: int = CHART_SIZE) -> DataFrame:
+def chart_runs(raw: DataFrame, k: int = CHART_SIZE, offset_hours: int = 0) -> DataFrame:
     """Runs of two or more consecutive chart months per title (artists together)."""
-    plays = timed_plays(raw, TITLE).withColumnRenamed(TITLE, "track")
+    plays = timed_plays(raw, TITLE, offset_hours=offset_hours).withColumnRenamed(TITLE, "track")
     chart = monthly_chart(plays, "track", k).select("track", "idx")
     return (P.runs(chart, ["track"]).filter(F.col("length") >= 2)
             .select("track", (F.col("length") - 1).cast("bigint").alias("cnt_month_streaks"),
                     "run_start", "run_end"))
 
 
-def streaks_track(raw: DataFrame, k: int = CHART_SIZE, merge_equal_lengths: bool = True) -> DataFrame:
+def streaks_track(raw: DataFrame, k: int = CHART_SIZE, merge_equal_lengths: bool = True,
+                  offset_hours: int = 0) -> DataFrame:
     """Length and span of each title's chart runs; runs of equal length merge into one row."""
-    r = chart_runs(raw, k)
+    r = chart_runs(raw, k, offset_hours)
     if merge_equal_lengths:
         r = r.groupBy("track", "cnt_month_streaks").agg(F.min("run_start").alias("run_start"),
                                                           F.max("run_end").alias("run_end"))
@@ -63,9 +64,9 @@ def listening_streaks(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _ranked_rows(monthly, keys, P.MONTHLY).unionByName(_ranked_rows(daily, keys, P.DAILY))
 
 
-def streaks_tracks_agg(raw: DataFrame) -> DataFrame:
+def streaks_tracks_agg(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Ranked monthly and daily streaks per (title, artist); a NULL artist is a key of its own."""
-    plays = timed_plays(raw, TITLE).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
+    plays = timed_plays(raw, TITLE, offset_hours=offset_hours).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
     return listening_streaks(plays, ["track", "artist"])
 
 
@@ -88,10 +89,10 @@ def _shared_rows(counts: DataFrame, grain: str) -> DataFrame:
                     P.period_label("end_idx", grain).alias("streak_end_date"), "streak_rank")
 
 
-def streaks_artist_agg(raw: DataFrame) -> DataFrame:
+def streaks_artist_agg(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Streaks whose sequences run per title across all its artists (equal to
     streaks_tracks_agg when every title has one artist)."""
-    plays = timed_plays(raw, TITLE).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
+    plays = timed_plays(raw, TITLE, offset_hours=offset_hours).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
     daily, monthly = P.daily_and_monthly_counts(plays, ["track", "artist"])
     return _shared_rows(monthly, P.MONTHLY).unionByName(_shared_rows(daily, P.DAILY))
 

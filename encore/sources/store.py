@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,24 +82,36 @@ class Store:
         return df if df is not None else self.spark.createDataFrame([], schema)
 
     def merge_raw(self, table: str, new: DataFrame, schema: T.StructType, load_id: str,
-                  dedupe: bool = True) -> tuple[str, DataFrame]:
+                  dedupe_first_load: bool = True) -> tuple[str, DataFrame]:
         """Append the distinct rows of `new` that the table lacks; returns (state, appended rows).
 
-        `new` is matched to the schema by column name; a missing column is NULL.
+        `new` is matched to the schema by column name; a missing column is NULL. With
+        `dedupe_first_load=False` the load that creates the table stores its rows as they come,
+        repeats included; later loads add distinct unseen rows only.
         """
         cols = schema.fieldNames()
         aligned = new.select(*[(F.col(c) if c in new.columns else F.lit(None)).cast(schema[c].dataType).alias(c)
                                for c in cols])
-        if dedupe:
-            aligned = aligned.dropDuplicates()
         stored = self.read_raw(table, schema, with_load_id=True)
+        if stored is not None or dedupe_first_load:
+            aligned = aligned.dropDuplicates()
         state = schemas.STATE_CREATE if stored is None else schemas.STATE_UPDATE
         if stored is not None:
+            aligned = aligned.persist(StorageLevel.MEMORY_AND_DISK)
             others = stored.filter(F.col(LOAD_ID) != load_id).select(*cols)
-            aligned = aligned.join(others, null_safe_equal(aligned, others, cols), "left_anti")
-        rows = aligned.withColumn(LOAD_ID, F.lit(load_id))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_ID).parquet(self.raw_path(table)))
+            # Stored rows equal to a new row, found with the new rows as the build side: a small
+            # load is broadcast against a scan of the stored table, which is never shuffled.
+            hits = others.join(aligned, null_safe_equal(others, aligned, cols), "left_semi")
+            unseen = aligned.join(hits, null_safe_equal(aligned, hits, cols), "left_anti")
+        else:
+            unseen = aligned
+        try:
+            (unseen.withColumn(LOAD_ID, F.lit(load_id))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(LOAD_ID).parquet(self.raw_path(table)))
+        finally:
+            if stored is not None:
+                aligned.unpersist()
         appended = self.read_raw(table, schema, with_load_id=True).filter(F.col(LOAD_ID) == load_id).select(*cols)
         return state, appended
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from encore import schemas
-from encore.plans import approx, churn, ingest, quality, streaks
+from encore.plans import approx, churn, history, ingest, quality, streaks
 from encore.session import fresh_work_dir
 from encore.sources import exports
 from encore.sources.store import Store
@@ -167,3 +167,25 @@ def test_results_ignore_session_time_zone(spark, odd_root):
     utc = sorted_rows(quality.conform_to_contract_job(spark, odd_root), "timestamp", "time_hm", "date",
                       "offline_time_hm", "ms_played", "track_uri")
     assert ny == utc
+
+
+def test_audit_documents_group_events_per_run(spark):
+    store = Store(spark, fresh_work_dir(spark, "test-audit-docs"))
+    ingest.ingest_extended_history(store, plays_df(spark, [play("2024-01-01T00:00:00Z")]), "run-1")
+    ingest.ingest_basic_history(store, None, "run-1")
+    docs = history.audit_documents(store.history()).collect()
+    assert len(docs) == 1 and [e["table_name"] for e in docs[0]["table_history"]] == [
+        schemas.EXTENDED_TABLE, schemas.BASIC_TABLE]
+
+
+def test_period_offset_moves_month_boundaries(spark):
+    df = plays_df(spark, [play("2024-01-31T17:30:00Z")])
+    assert sorted_rows(churn.churn_artist(df, offset_hours=7), "period", "year_month") == [
+        ("Daily", "2024-02-01"), ("Monthly", "2024-02")]
+
+
+def test_first_load_can_keep_repeats(spark):
+    store = Store(spark, fresh_work_dir(spark, "test-first-load"))
+    r = play("2024-01-01T00:00:00Z")
+    ingest.ingest_extended_history(store, plays_df(spark, [r, r]), dedupe_first_load=False)
+    assert store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS).count() == 2
