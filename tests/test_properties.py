@@ -189,3 +189,26 @@ def test_first_load_can_keep_repeats(spark):
     r = play("2024-01-01T00:00:00Z")
     ingest.ingest_extended_history(store, plays_df(spark, [r, r]), dedupe_first_load=False)
     assert store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS).count() == 2
+
+
+def test_sliced_windows_equal_plain_windows(spark):
+    import random
+
+    from encore.operators.ranking import grouped_lag_and_running_sum, grouped_row_number
+
+    rng = random.Random(3)
+    # One hot group holding most rows, several small ones, and repeated order values.
+    rows = [("hot" if rng.random() < 0.6 else f"g{rng.randrange(9)}", rng.randrange(400)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, t int").withColumn("u", F.monotonically_increasing_id())
+    w = Window.partitionBy("g").orderBy("t", "u")
+    plain = df.withColumn("rn", F.row_number().over(w)).select("g", "t", "u", "rn")
+    sliced = grouped_row_number(df, ["g"], [F.col("t"), F.col("u")], out="rn", slices=7).select("g", "t", "u", "rn")
+    assert sliced.exceptAll(plain).count() == 0 and plain.exceptAll(sliced).count() == 0
+
+    start = F.col("prev").isNull() | (F.col("t") - F.col("prev") > 3)
+    got = grouped_lag_and_running_sum(df, ["g"], ["t", "u"], "t", start, "prev", "run", slices=5)
+    want = (df.withColumn("prev", F.lag("t").over(w))
+            .withColumn("run", F.sum(start.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    cols = ["g", "t", "u", "prev", "run"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert got.count() == df.count()
