@@ -259,10 +259,12 @@ FROM p GROUP BY username
 MONTHLY_ATTRIBUTE_PROFILE_SQL = f"""
 WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_uri ORDER BY fetched_at DESC) AS rn
                           FROM track_attributes) WHERE rn = 1),
-p AS (SELECT username, strftime(utc, '%Y-%m') AS year_month, track_uri FROM {_V}
-      WHERE track_uri IS NOT NULL AND ms_played > 0)
-SELECT username, year_month, CAST(count(*) AS BIGINT) AS n_plays, avg(energy) AS avg_energy,
-       avg(danceability) AS avg_danceability, avg(valence) AS avg_valence,
-       avg(tempo) FILTER (WHERE tempo > 0) AS avg_tempo
+p AS (SELECT username, strftime(utc, '%Y-%m') AS year_month, track_uri, count(*) AS n FROM {_V}
+      WHERE track_uri IS NOT NULL AND ms_played > 0 GROUP BY ALL)
+SELECT username, year_month, CAST(sum(n) AS BIGINT) AS n_plays,
+       sum(energy * n) / sum(n) FILTER (WHERE energy IS NOT NULL) AS avg_energy,
+       sum(danceability * n) / sum(n) FILTER (WHERE danceability IS NOT NULL) AS avg_danceability,
+       sum(valence * n) / sum(n) FILTER (WHERE valence IS NOT NULL) AS avg_valence,
+       sum(tempo * n) FILTER (WHERE tempo > 0) / sum(n) FILTER (WHERE tempo > 0) AS avg_tempo
 FROM p JOIN a USING (track_uri) GROUP BY 1, 2
 """
