@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-S = T.StringType()
-L = T.LongType()
-D = T.DoubleType()
-B = T.BooleanType()
-I = T.IntegerType()
+STR = T.StringType()
+LONG = T.LongType()
+DOUBLE = T.DoubleType()
+BOOL = T.BooleanType()
+INT = T.IntegerType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -20,29 +20,29 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 # Extended play history: one row per play of a track, episode or audiobook chapter.
 RAW_PLAYS = _struct(
-    ("ts", S),
-    ("username", S),
-    ("platform", S),
-    ("ms_played", L),
-    ("conn_country", S),
-    ("master_metadata_track_name", S),
-    ("master_metadata_album_artist_name", S),
-    ("master_metadata_album_album_name", S),
-    ("track_uri", S),
-    ("episode_name", S),
-    ("episode_show_name", S),
-    ("episode_uri", S),
-    ("audiobook_title", S),
-    ("audiobook_uri", S),
-    ("audiobook_chapter_uri", S),
-    ("audiobook_chapter_title", S),
-    ("reason_start", S),
-    ("reason_end", S),
-    ("shuffle", B),
-    ("skipped", B),
-    ("offline", B),
-    ("offline_timestamp", L),
-    ("incognito_mode", B),
+    ("ts", STR),
+    ("username", STR),
+    ("platform", STR),
+    ("ms_played", LONG),
+    ("conn_country", STR),
+    ("master_metadata_track_name", STR),
+    ("master_metadata_album_artist_name", STR),
+    ("master_metadata_album_album_name", STR),
+    ("track_uri", STR),
+    ("episode_name", STR),
+    ("episode_show_name", STR),
+    ("episode_uri", STR),
+    ("audiobook_title", STR),
+    ("audiobook_uri", STR),
+    ("audiobook_chapter_uri", STR),
+    ("audiobook_chapter_title", STR),
+    ("reason_start", STR),
+    ("reason_end", STR),
+    ("shuffle", BOOL),
+    ("skipped", BOOL),
+    ("offline", BOOL),
+    ("offline_timestamp", LONG),
+    ("incognito_mode", BOOL),
 )
 RAW_PLAY_COLUMNS = RAW_PLAYS.fieldNames()
 
@@ -51,16 +51,16 @@ PASS_THROUGH_COLUMNS = RAW_PLAY_COLUMNS[RAW_PLAY_COLUMNS.index("platform"):RAW_P
 PASS_THROUGH_COLUMNS.remove("ms_played")
 
 # Basic play history: end time, artist, title and duration only.
-BASIC_PLAYS = _struct(("endTime", S), ("artistName", S), ("trackName", S), ("msPlayed", L))
+BASIC_PLAYS = _struct(("endTime", STR), ("artistName", STR), ("trackName", STR), ("msPlayed", LONG))
 
-TRACK_ENTRY = _struct(("artist", S), ("album", S), ("track", S), ("uri", S))
-ALBUM_ENTRY = _struct(("artist", S), ("album", S), ("uri", S))
-ARTIST_ENTRY = _struct(("name", S), ("uri", S))
+TRACK_ENTRY = _struct(("artist", STR), ("album", STR), ("track", STR), ("uri", STR))
+ALBUM_ENTRY = _struct(("artist", STR), ("album", STR), ("uri", STR))
+ARTIST_ENTRY = _struct(("name", STR), ("uri", STR))
 
 # One saved-library document per export.
 LIBRARY_EXPORT = T.StructType([
-    T.StructField("export_id", L, True),
-    T.StructField("username", S, True),
+    T.StructField("export_id", LONG, True),
+    T.StructField("username", STR, True),
     T.StructField("exported_at", T.TimestampType(), True),
     T.StructField("tracks", T.ArrayType(TRACK_ENTRY, True), True),
     T.StructField("albums", T.ArrayType(ALBUM_ENTRY, True), True),
@@ -68,58 +68,58 @@ LIBRARY_EXPORT = T.StructType([
 ])
 
 LOAD_EVENT = _struct(
-    ("update_timestamp", S),
-    ("event", S),
-    ("table_name", S),
-    ("status", S),
-    ("state", S),
-    ("message", S),
+    ("update_timestamp", STR),
+    ("event", STR),
+    ("table_name", STR),
+    ("status", STR),
+    ("state", STR),
+    ("message", STR),
 )
 
 # One loader run with its list of table events.
 LOAD_HISTORY = T.StructType([
-    T.StructField("run_id", L, True),
-    T.StructField("username", S, True),
-    T.StructField("job_run_date", S, True),
+    T.StructField("run_id", LONG, True),
+    T.StructField("username", STR, True),
+    T.StructField("job_run_date", STR, True),
     T.StructField("table_history", T.ArrayType(LOAD_EVENT, True), True),
 ])
 
 # Flat load events as the ingest jobs append them.
 AUDIT_EVENT = _struct(
-    ("update_timestamp", S),
-    ("event", S),
-    ("table_name", S),
-    ("status", S),
-    ("state", S),
-    ("n_row", L),
-    ("n_col", L),
-    ("message", S),
+    ("update_timestamp", STR),
+    ("event", STR),
+    ("table_name", STR),
+    ("status", STR),
+    ("state", STR),
+    ("n_row", LONG),
+    ("n_col", LONG),
+    ("message", STR),
 )
 
 TRACK_ATTRIBUTES = _struct(
-    ("track_uri", S),
-    ("danceability", D),
-    ("energy", D),
-    ("valence", D),
-    ("acousticness", D),
-    ("instrumentalness", D),
-    ("loudness", D),
-    ("tempo", D),
-    ("duration_ms", L),
-    ("musical_key", I),
-    ("mode", I),
-    ("time_signature", I),
-    ("explicit", B),
+    ("track_uri", STR),
+    ("danceability", DOUBLE),
+    ("energy", DOUBLE),
+    ("valence", DOUBLE),
+    ("acousticness", DOUBLE),
+    ("instrumentalness", DOUBLE),
+    ("loudness", DOUBLE),
+    ("tempo", DOUBLE),
+    ("duration_ms", LONG),
+    ("musical_key", INT),
+    ("mode", INT),
+    ("time_signature", INT),
+    ("explicit", BOOL),
     ("fetched_at", T.TimestampType()),
 )
 ATTRIBUTE_COLUMNS = TRACK_ATTRIBUTES.fieldNames()[1:-1]
 
 COLUMN_CONTRACTS = _struct(
-    ("table_name", S),
-    ("position", I),
-    ("column_name", S),
-    ("data_type", S),
-    ("format", S),
+    ("table_name", STR),
+    ("position", INT),
+    ("column_name", STR),
+    ("data_type", STR),
+    ("format", STR),
 )
 
 # Table names used in the load history, one per stored table.

@@ -150,3 +150,14 @@ def test_names_compare_exactly(spark):
     out = skips.skip_rate(plays_df(spark, rows))
     assert out.count() == 5
     assert out.filter(f"`{ARTIST}` IS NULL").count() == 0
+
+
+def test_result_order(spark):
+    from encore.plans.ordering import in_result_order
+
+    df = plays_df(spark, [play("2024-01-01T00:00:00Z", artist="A"), play("2024-01-02T00:00:00Z", artist="A"),
+                          play("2024-01-03T00:00:00Z", artist="B")])
+    out = in_result_order("skip_rate", skips.skip_rate(df)).collect()
+    assert [r["count_total"] for r in out] == [2, 1]
+    tracks = in_result_order("churn_tracks", churn.churn_tracks(df)).collect()
+    assert tracks[0]["period"] == "Monthly"
