@@ -49,6 +49,26 @@ def daily_and_monthly_counts(plays: DataFrame, keys: Sequence[str], ts: str = "u
     return daily.drop("month_idx"), monthly
 
 
+def both_grain_counts(plays: DataFrame, keys: Sequence[str], ts: str = "utc") -> DataFrame:
+    """Play counts per key, grain ('Monthly', 'Daily') and period index, from one scan.
+
+    Each play is expanded into its month row and its day row before a single partial
+    aggregate, so both grains share one scan and one shuffle; windows then partition by the
+    keys and `period`.
+    """
+    grains = F.array(F.struct(F.lit(MONTHLY).alias("period"), times.month_index(ts).alias("idx")),
+                     F.struct(F.lit(DAILY).alias("period"), times.day_index(ts).alias("idx")))
+    return (plays.select(*keys, F.inline(grains))
+            .groupBy(*keys, "period", "idx")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def grain_label(idx: Column | str, period: Column | str = "period") -> Column:
+    """Label of a period index of either grain: 'yyyy-MM' for months, 'yyyy-MM-dd' for days."""
+    p = F.col(period) if isinstance(period, str) else period
+    return F.when(p == MONTHLY, times.month_index_label(idx)).otherwise(times.day_index_label(idx))
+
+
 def period_counts(plays: DataFrame, keys: Sequence[str], grain: str, ts: str = "utc") -> DataFrame:
     """Play counts per key and period index of one grain."""
     return (plays.groupBy(*keys, period_index(ts, grain).alias("idx"))

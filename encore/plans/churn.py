@@ -18,16 +18,12 @@ from encore.plans.plays import ARTIST, TITLE, timed_plays, utc_sql
 from encore.tables import read_table
 
 
-def _status_rows(counts: DataFrame, keys: Sequence[str], grain: str) -> DataFrame:
-    return (P.lifecycle_status(counts, keys)
-            .select(F.lit(grain).alias("period"), P.period_label("idx", grain).alias("year_month"),
-                    *keys, F.col("status").alias("final_status")))
-
-
 def period_churn(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Status per key and active month and day, both grains in one table."""
-    daily, monthly = P.daily_and_monthly_counts(plays, keys)
-    return _status_rows(monthly, keys, P.MONTHLY).unionByName(_status_rows(daily, keys, P.DAILY))
+    counts = P.both_grain_counts(plays, keys)
+    return (P.lifecycle_status(counts, [*keys, "period"])
+            .select("period", P.grain_label("idx").alias("year_month"), *keys,
+                    F.col("status").alias("final_status")))
 
 
 def churn_artist(raw: DataFrame, offset_hours: int = 0) -> DataFrame:

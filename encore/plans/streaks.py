@@ -51,17 +51,13 @@ def streaks_track(raw: DataFrame, k: int = CHART_SIZE, merge_equal_lengths: bool
                     P.period_label("run_end", P.MONTHLY).alias("streak_date_end"))
 
 
-def _ranked_rows(counts: DataFrame, keys: Sequence[str], grain: str) -> DataFrame:
-    s = P.ranked_streaks(counts.select(*keys, "idx"), keys)
-    return s.select(F.lit(grain).alias("period"), *keys, "nth_streak", "cnt_streaks",
-                    P.period_label("start_idx", grain).alias("streak_start_date"),
-                    P.period_label("end_idx", grain).alias("streak_end_date"), "streak_rank")
-
-
 def listening_streaks(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ranked monthly and daily runs of consecutive active periods per key."""
-    daily, monthly = P.daily_and_monthly_counts(plays, keys)
-    return _ranked_rows(monthly, keys, P.MONTHLY).unionByName(_ranked_rows(daily, keys, P.DAILY))
+    counts = P.both_grain_counts(plays, keys).select(*keys, "period", "idx")
+    s = P.ranked_streaks(counts, [*keys, "period"])
+    return s.select("period", *keys, "nth_streak", "cnt_streaks",
+                    P.grain_label("start_idx").alias("streak_start_date"),
+                    P.grain_label("end_idx").alias("streak_end_date"), "streak_rank")
 
 
 def streaks_tracks_agg(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
@@ -82,19 +78,17 @@ def streaks_tracks_agg_by_listener(raw: DataFrame) -> DataFrame:
     return listening_streaks(plays, ["username", "track", "artist"])
 
 
-def _shared_rows(counts: DataFrame, grain: str) -> DataFrame:
-    s = shared_title_streaks(counts.select("track", "artist", "idx"), ["track"], "artist")
-    return s.select(F.lit(grain).alias("period"), "track", "artist", "nth_streak", "cnt_streaks",
-                    P.period_label("start_idx", grain).alias("streak_start_date"),
-                    P.period_label("end_idx", grain).alias("streak_end_date"), "streak_rank")
 
 
 def streaks_artist_agg(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Streaks whose sequences run per title across all its artists (equal to
     streaks_tracks_agg when every title has one artist)."""
     plays = timed_plays(raw, TITLE, offset_hours=offset_hours).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
-    daily, monthly = P.daily_and_monthly_counts(plays, ["track", "artist"])
-    return _shared_rows(monthly, P.MONTHLY).unionByName(_shared_rows(daily, P.DAILY))
+    pairs = P.both_grain_counts(plays, ["track", "artist"]).select("track", "artist", "period", "idx")
+    s = shared_title_streaks(pairs, ["track", "period"], "artist")
+    return s.select("period", "track", "artist", "nth_streak", "cnt_streaks",
+                    P.grain_label("start_idx").alias("streak_start_date"),
+                    P.grain_label("end_idx").alias("streak_end_date"), "streak_rank")
 
 
 def listening_islands(raw: DataFrame) -> DataFrame:
