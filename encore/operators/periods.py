@@ -35,20 +35,6 @@ def period_label(idx: Column | str, grain: str) -> Column:
     return times.month_index_label(idx) if grain == MONTHLY else times.day_index_label(idx)
 
 
-def daily_and_monthly_counts(plays: DataFrame, keys: Sequence[str], ts: str = "utc") -> tuple[DataFrame, DataFrame]:
-    """Play counts per key and day, and per key and month derived from the daily rows.
-
-    Both grains come from one scan and one partial aggregate of the plays.
-    """
-    daily = (plays
-             .select(*keys, times.day_index(ts).alias("idx"), times.month_index(ts).alias("month_idx"))
-             .groupBy(*keys, "idx", "month_idx")
-             .agg(F.count(F.lit(1)).alias("n")))
-    monthly = (daily.groupBy(*keys, F.col("month_idx").alias("idx"))
-               .agg(F.sum("n").alias("n")))
-    return daily.drop("month_idx"), monthly
-
-
 def both_grain_counts(plays: DataFrame, keys: Sequence[str], ts: str = "utc") -> DataFrame:
     """Play counts per key, grain ('Monthly', 'Daily') and period index, from one scan.
 
