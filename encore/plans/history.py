@@ -63,9 +63,13 @@ def audit_documents(events: DataFrame) -> DataFrame:
 
 
 def export_history_json(load_history: DataFrame, folder: str) -> None:
-    """Write one JSON document per run: run_id, username, job_run_date and its event list."""
-    (load_history.select("run_id", "username", "job_run_date", "table_history")
-     .write.mode("errorifexists").option("ignoreNullFields", "true").json(folder))
+    """Write one JSON document per run: run_id, username, job_run_date and its event list.
+
+    Takes the load-history table or `audit_documents` of a store (which has no username).
+    """
+    cols = [F.col(c) if c in load_history.columns else F.lit(None).cast("string").alias(c)
+            for c in ("run_id", "username", "job_run_date", "table_history")]
+    load_history.select(*cols).write.mode("errorifexists").option("ignoreNullFields", "true").json(folder)
 
 
 def read_history_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,3 +161,18 @@ def test_result_order(spark):
     assert [r["count_total"] for r in out] == [2, 1]
     tracks = in_result_order("churn_tracks", churn.churn_tracks(df)).collect()
     assert tracks[0]["period"] == "Monthly"
+
+
+def test_listening_sessions_split_on_gaps(spark):
+    from encore.plans import sessions
+
+    rows = [play("2024-01-01T10:00:00Z", ms=60000), play("2024-01-01T10:20:00Z", ms=0),
+            play("2024-01-01T10:50:00Z", ms=120000), play("2024-01-01T11:20:01Z", ms=30000),
+            play("2024-01-01T11:20:01Z", ms=30000), play("bad", ms=5),
+            play("2024-01-01T10:05:00Z", username="u2", ms=-60000)]
+    out = sorted_rows(sessions.listening_sessions(plays_df(spark, rows)),
+                      "username", "session_start", "session_end", "n_plays", "minutes")
+    assert out == [
+        ("u1", dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2024, 1, 1, 10, 50), 3, 3.0),
+        ("u1", dt.datetime(2024, 1, 1, 11, 20, 1), dt.datetime(2024, 1, 1, 11, 20, 1), 2, 1.0),
+        ("u2", dt.datetime(2024, 1, 1, 10, 5), dt.datetime(2024, 1, 1, 10, 5), 1, 0.0)]
