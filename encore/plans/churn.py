@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators import periods as P
@@ -92,6 +92,24 @@ def churn_status_summary(snapshot: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_artists")))
 
 
+def monthly_retention_cohorts(raw: DataFrame) -> DataFrame:
+    """Per cohort (the UTC month of a listener's first play) and months since: listeners active.
+
+    Plays of any kind with a parseable ts count. retention is the active share of the cohort;
+    only (cohort, month) pairs with an active listener have rows. One row per listener and
+    month feeds a window over that listener's months, so no window sees raw plays.
+    """
+    months = timed_plays(raw).select("username", P.period_index("utc", P.MONTHLY).alias("idx")).distinct()
+    first = F.min("idx").over(Window.partitionBy("username"))
+    tagged = months.withColumn("cohort", first).withColumn("months_since", (F.col("idx") - F.col("cohort")).cast("int"))
+    active = tagged.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("n_active"))
+    size = Window.partitionBy("cohort")
+    return (active
+            .withColumn("cohort_size", F.max(F.when(F.col("months_since") == 0, F.col("n_active"))).over(size))
+            .select(P.period_label("cohort", P.MONTHLY).alias("cohort_month"), "months_since", "n_active",
+                    "cohort_size", (F.col("n_active") / F.col("cohort_size")).alias("retention")))
+
+
 def churn_artist_job(spark: SparkSession, tables: str) -> DataFrame:
     return churn_artist(read_table(spark, tables, "plays_raw"))
 
@@ -120,6 +138,10 @@ def listener_churn_snapshot_job(spark: SparkSession, tables: str) -> DataFrame:
     return listener_churn_snapshot(read_table(spark, tables, "plays_raw"))
 
 
+def monthly_retention_cohorts_job(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly_retention_cohorts(read_table(spark, tables, "plays_raw"))
+
+
 def churn_status_summary_job(spark: SparkSession, tables: str) -> DataFrame:
     return churn_status_summary(churn_monthly_snapshot(read_table(spark, tables, "plays_raw")))
 
@@ -209,3 +231,15 @@ SELECT year_month,
        CAST(count(*) AS BIGINT) AS n_artists
 FROM snap GROUP BY year_month
 """
+
+MONTHLY_RETENTION_COHORTS_SQL = f"""
+WITH m AS (SELECT DISTINCT username, year(utc) * 12 + month(utc) - 1 AS idx
+           FROM (SELECT username, {utc_sql('ts')} AS utc FROM plays_raw) WHERE utc IS NOT NULL),
+c AS (SELECT username, idx, min(idx) OVER (PARTITION BY username) AS cohort FROM m),
+a AS (SELECT cohort, CAST(idx - cohort AS INTEGER) AS months_since, CAST(count(*) AS BIGINT) AS n_active
+      FROM c GROUP BY ALL)
+SELECT printf('%04d-%02d', cohort // 12, cohort % 12 + 1) AS cohort_month, months_since, n_active,
+       max(n_active) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS cohort_size,
+       n_active / max(n_active) FILTER (WHERE months_since = 0) OVER (PARTITION BY cohort) AS retention
+FROM a
+"""

@@ -37,6 +37,17 @@ def skip_rate_by_listener(raw: DataFrame) -> DataFrame:
             .withColumnRenamed(ARTIST, "artist"))
 
 
+def skip_share_by_reason(raw: DataFrame) -> DataFrame:
+    """Skip counts and rate per (reason_start, reason_end), NULL a value of its own, with the
+    mean length of plays above 0 ms. Every raw play counts."""
+    return (raw.groupBy("reason_start", "reason_end")
+            .agg(F.count_if(F.col("skipped")).alias("count_skipped"),
+                 F.count_if(~F.col("skipped")).alias("count_unskipped"),
+                 F.count(F.lit(1)).alias("count_total"),
+                 F.avg(F.when(F.col("ms_played") > 0, F.col("ms_played"))).alias("avg_ms_played"))
+            .withColumn("skip_rate", F.col("count_skipped").cast("double") / F.col("count_total")))
+
+
 def skip_rate_job(spark: SparkSession, tables: str) -> DataFrame:
     return skip_rate(read_table(spark, tables, "plays_raw"))
 
@@ -48,6 +59,10 @@ def skip_rate_enriched_job(spark: SparkSession, tables: str) -> DataFrame:
     return skip_rate(enriched)
 
 
+def skip_share_by_reason_job(spark: SparkSession, tables: str) -> DataFrame:
+    return skip_share_by_reason(read_table(spark, tables, "plays_raw"))
+
+
 def skip_rate_by_listener_job(spark: SparkSession, tables: str) -> DataFrame:
     return skip_rate_by_listener(read_table(spark, tables, "plays_raw"))
 
@@ -91,3 +106,13 @@ SELECT master_metadata_track_name, master_metadata_album_artist_name, master_met
        count(*) FILTER (WHERE skipped) / count(*) AS skip_rate
 FROM plays GROUP BY ALL
 """
+
+SKIP_SHARE_BY_REASON_SQL = """
+SELECT reason_start, reason_end,
+       CAST(count(*) FILTER (WHERE skipped) AS BIGINT) AS count_skipped,
+       CAST(count(*) FILTER (WHERE NOT skipped) AS BIGINT) AS count_unskipped,
+       CAST(count(*) AS BIGINT) AS count_total,
+       avg(ms_played) FILTER (WHERE ms_played > 0) AS avg_ms_played,
+       count(*) FILTER (WHERE skipped) / count(*) AS skip_rate
+FROM plays_raw GROUP BY ALL
+"""
