@@ -43,6 +43,8 @@ def test_snapshot_runs_to_latest_month_of_all_artists(spark):
 
 def test_chart_and_listening_streaks_on_monthly_gaps(spark):
     df = monthly_gap_plays(spark)
+    assert [r[1] for r in sorted_rows(streaks.streaks_artist(df), "year_month", "streak_status")] == [
+        "FIRST STREAM", "STREAKS", "STREAKS", "NO STREAKS", "STREAKS", "STREAKS", "NO STREAKS"]
     assert sorted_rows(streaks.streaks_track(df), "track", "cnt_month_streaks", "streak_date_start",
                        "streak_date_end") == [("t", 2, "2023-11", "2024-05")]
     got = sorted_rows(streaks.streaks_tracks_agg(df).filter("period = 'Monthly'"),
@@ -176,3 +178,12 @@ def test_listening_sessions_split_on_gaps(spark):
         ("u1", dt.datetime(2024, 1, 1, 10, 0), dt.datetime(2024, 1, 1, 10, 50), 3, 3.0),
         ("u1", dt.datetime(2024, 1, 1, 11, 20, 1), dt.datetime(2024, 1, 1, 11, 20, 1), 2, 1.0),
         ("u2", dt.datetime(2024, 1, 1, 10, 5), dt.datetime(2024, 1, 1, 10, 5), 1, 0.0)]
+
+
+def test_schema_drift_lists_changed_and_missing_columns(spark):
+    from encore.operators.contracts import schema_drift
+
+    now = spark.createDataFrame([(1, "a", 2.0)], "a bigint, b string, c double")
+    before = spark.createDataFrame([("1", "a", True)], "a string, b string, d boolean")
+    assert sorted_rows(schema_drift(now, before), "column_name", "current_type", "stored_type") == [
+        ("a", "bigint", "string"), ("c", "double", None), ("d", None, "boolean")]
