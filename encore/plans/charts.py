@@ -43,6 +43,14 @@ def monthly_top_artists_by_listener(raw: DataFrame, k: int = CHART_SIZE) -> Data
     return out.select("username", "year_month", "rank", "artist", "n_plays")
 
 
+def monthly_top_tracks_by_country(raw: DataFrame, k: int = CHART_SIZE) -> DataFrame:
+    """Top-k (title, artist) pairs per UTC month and connection country (NULL a country of its own)."""
+    plays = (timed_plays(raw, TITLE, ARTIST)
+             .withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist"))
+    out = _monthly_top(plays, ["conn_country"], ["track", "artist"], k)
+    return out.select("conn_country", "year_month", "rank", "track", "artist", "n_plays")
+
+
 def _yearly_top(plays: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     sums = (plays.groupBy("username", F.year("utc").alias("year"), *keys)
             .agg((F.sum("ms_played") / 60000.0).alias("minutes"), F.count(F.lit(1)).alias("n_plays")))
@@ -93,6 +101,10 @@ def monthly_top_artists_by_listener_job(spark: SparkSession, tables: str) -> Dat
     return monthly_top_artists_by_listener(read_table(spark, tables, "plays_raw"))
 
 
+def monthly_top_tracks_by_country_job(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly_top_tracks_by_country(read_table(spark, tables, "plays_raw"))
+
+
 def yearly_top_artists_job(spark: SparkSession, tables: str) -> DataFrame:
     return yearly_top_artists(read_table(spark, tables, "plays_raw"))
 
@@ -127,6 +139,10 @@ MONTHLY_TOP_ARTISTS_SQL = _monthly_top_sql(
 MONTHLY_TOP_TRACKS_SQL = _monthly_top_sql(
     "", "track, artist", "master_metadata_track_name AS track, master_metadata_album_artist_name AS artist",
     "master_metadata_track_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL")
+MONTHLY_TOP_TRACKS_BY_COUNTRY_SQL = _monthly_top_sql(
+    "conn_country", "track, artist",
+    "conn_country, master_metadata_track_name AS track, master_metadata_album_artist_name AS artist",
+    "master_metadata_track_name IS NOT NULL AND master_metadata_album_artist_name IS NOT NULL")
 MONTHLY_TOP_ARTISTS_BY_LISTENER_SQL = _monthly_top_sql(
     "username", "artist", "username, master_metadata_album_artist_name AS artist",
     "master_metadata_album_artist_name IS NOT NULL")
