@@ -50,6 +50,31 @@ def grouped_row_number(df: DataFrame, group: Sequence[str], order: Sequence[Colu
             .drop("_slice", "_local", "_offset"))
 
 
+def _sliced_lag(s: DataFrame, group: Sequence[str], order_cols: Sequence[Column], lag_col: str,
+                out: str) -> DataFrame:
+    """Previous row's `lag_col` within each group of sliced rows (keeps `_slice`)."""
+    in_slice = Window.partitionBy("_slice", *group).orderBy(*order_cols)
+    last_in_slice = (s.groupBy(*group, "_slice")
+                     .agg(F.max_by(F.col(lag_col), F.struct(*order_cols)).alias("_last")))
+    carry = (last_in_slice.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*group).orderBy("_slice")))
+             .drop("_last"))
+    first = F.row_number().over(in_slice) == 1
+    return (s.join(carry, on=[*group, "_slice"], how="inner")
+            .withColumn(out, F.when(first, F.col("_carry")).otherwise(F.lag(lag_col).over(in_slice)))
+            .drop("_carry"))
+
+
+def grouped_lag(df: DataFrame, group: Sequence[str], order: Sequence[str], lag_col: str, out: str,
+                slices: int | None = None) -> DataFrame:
+    """`lag(lag_col) OVER (PARTITION BY group ORDER BY order)` (ascending) in bounded tasks.
+
+    Rows equal in (group, order) fall into one slice, so ties behave as in a plain window.
+    Group values must not be NULL.
+    """
+    order_cols = [F.col(c) for c in order]
+    return _sliced_lag(sliced(df, group, order_cols, slices), group, order_cols, lag_col, out).drop("_slice")
+
+
 def grouped_lag_and_running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], lag_col: str,
                                 flag: Column, lag_out: str, sum_out: str,
                                 slices: int | None = None) -> DataFrame:
@@ -61,16 +86,8 @@ def grouped_lag_and_running_sum(df: DataFrame, group: Sequence[str], order: Sequ
     Group values must not be NULL.
     """
     order_cols = [F.col(c) for c in order]
-    s = sliced(df, group, order_cols, slices)
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order_cols)
-    last_in_slice = (s.groupBy(*group, "_slice")
-                     .agg(F.max_by(F.col(lag_col), F.struct(*order_cols)).alias("_last")))
-    by_slice = Window.partitionBy(*group).orderBy("_slice")
-    carry = last_in_slice.withColumn("_carry", F.lag("_last").over(by_slice)).drop("_last")
-    with_lag = (s.join(carry, on=[*group, "_slice"], how="inner")
-                .withColumn("_first", F.row_number().over(in_slice) == 1)
-                .withColumn(lag_out, F.when(F.col("_first"), F.col("_carry"))
-                            .otherwise(F.lag(lag_col).over(in_slice)))
+    with_lag = (_sliced_lag(sliced(df, group, order_cols, slices), group, order_cols, lag_col, lag_out)
                 .withColumn("_flag", flag.cast("int"))
                 .withColumn("_local", F.sum("_flag").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))))
     flags = with_lag.groupBy(*group, "_slice").agg(F.sum("_flag").alias("_n"))
@@ -78,4 +95,4 @@ def grouped_lag_and_running_sum(df: DataFrame, group: Sequence[str], order: Sequ
     offsets = flags.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     return (with_lag.join(offsets, on=[*group, "_slice"], how="inner")
             .withColumn(sum_out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_carry", "_first", "_flag", "_local", "_offset"))
+            .drop("_slice", "_flag", "_local", "_offset"))

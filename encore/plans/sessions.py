@@ -1,11 +1,12 @@
-"""Listening sessions: runs of plays without a pause longer than a set gap, per listener."""
+"""Per-listener sequences of plays: sessions separated by pauses, and platform switches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.ranking import grouped_lag_and_running_sum
+from encore.functions import times
+from encore.operators.ranking import grouped_lag, grouped_lag_and_running_sum
 from encore.plans.plays import timed_plays, utc_sql
 from encore.tables import read_table
 
@@ -32,6 +33,23 @@ def listening_sessions(raw: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -
             .drop("session"))
 
 
+def platform_switches(raw: DataFrame) -> DataFrame:
+    """Per listener and UTC month: plays, and plays made on another platform than the
+    listener's previous play. NULL is a platform of its own, plays at one instant are taken in
+    platform order, and a listener's first play is no switch. The previous play is found across
+    range slices of (username, time), as for sessions."""
+    plays = (timed_plays(raw).select("username", "utc", "platform")
+             .withColumn("_p", F.struct(F.col("platform").alias("platform"))))
+    prev = grouped_lag(plays, ["username"], ["utc", "platform"], "_p", "_prev")
+    switch = F.col("_prev").isNotNull() & ~F.col("platform").eqNullSafe(F.col("_prev.platform"))
+    return (prev.groupBy("username", times.month_label("utc").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("n_plays"), F.count_if(switch).alias("n_switches")))
+
+
+def platform_switches_job(spark: SparkSession, tables: str) -> DataFrame:
+    return platform_switches(read_table(spark, tables, "plays_raw"))
+
+
 def listening_sessions_job(spark: SparkSession, tables: str) -> DataFrame:
     return listening_sessions(read_table(spark, tables, "plays_raw"))
 
@@ -46,3 +64,12 @@ SELECT username, min(utc) AS session_start, max(utc) AS session_end, CAST(count(
        coalesce(sum(ms_played) FILTER (WHERE ms_played > 0), 0) / 60000.0 AS minutes
 FROM s GROUP BY username, session
 """
+
+PLATFORM_SWITCHES_SQL = f"""
+WITH p AS (SELECT username, utc, platform FROM (SELECT *, {utc_sql('ts')} AS utc FROM plays_raw) WHERE utc IS NOT NULL),
+l AS (SELECT *, row_number() OVER w > 1 AS has_prev, lag(platform) OVER w AS prev FROM p
+      WINDOW w AS (PARTITION BY username ORDER BY utc, platform NULLS FIRST))
+SELECT username, strftime(utc, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS n_plays,
+       CAST(count(*) FILTER (WHERE has_prev AND platform IS DISTINCT FROM prev) AS BIGINT) AS n_switches
+FROM l GROUP BY 1, 2
+"""

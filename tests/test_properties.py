@@ -212,3 +212,14 @@ def test_sliced_windows_equal_plain_windows(spark):
     cols = ["g", "t", "u", "prev", "run"]
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     assert got.count() == df.count()
+
+
+def test_sliced_lag_equals_plain_lag(spark):
+    from encore.operators.ranking import grouped_lag
+
+    rows = [("hot" if i % 3 else f"g{i % 5}", i // 7, f"p{i % 4}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, t int, p string")
+    w = Window.partitionBy("g").orderBy("t", "p")
+    want = df.withColumn("prev", F.lag("p").over(w))
+    got = grouped_lag(df, ["g"], ["t", "p"], "p", "prev", slices=6)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
