@@ -90,6 +90,7 @@ def test_streaming_freshness_keeps_newest_update(spark):
     work = fresh_work_dir(spark, "test-stream-fresh")
     landing = f"{work}/landing"
 
+    # Load-history runs made up for the test: one newer and one older success of one table.
     def run_doc(run_id, ts, n):
         ev = [(ts, schemas.EVENT_TRANSFORMATION, "artist_table", "success", "update existing table",
                f'{{"n_row": {n}, "n_col": 2}}')]
@@ -108,3 +109,27 @@ def test_streaming_freshness_keeps_newest_update(spark):
     assert [(r["n_row"], r["n_updates"]) for r in got] == [(50, 2)]
     batch = history.table_freshness(history.transformation_history(newer.unionByName(older))).collect()
     assert [(r["n_row"], r["n_updates"]) for r in batch] == [(50, 2)]
+
+
+def test_library_stream_ignores_reoffered_documents(spark):
+    work = fresh_work_dir(spark, "test-stream-library")
+    landing, store = f"{work}/landing", Store(spark, f"{work}/store")
+    # Library documents made up for the test, one repeated entry and one NULL uri.
+    docs = spark.createDataFrame([
+        (1, "u1", None, [("A", "al", "t1", "lib:track:1"), ("A", "al", "t1", "lib:track:1")],
+         [("A", "al", "lib:album:1")], [("A", "lib:artist:1"), ("B", None)]),
+        (2, "u2", None, [], None, [("A", "lib:artist:2")]),
+    ], schemas.LIBRARY_EXPORT)
+
+    def run():
+        stream = ingest.file_stream(spark, landing, schemas.LIBRARY_EXPORT, max_files_per_trigger=1)
+        ingest.start_library_ingest(stream, store, f"{work}/ckpt").awaitTermination()
+
+    docs.repartition(2).write.mode("append").json(landing)
+    run()
+    docs.write.mode("append").json(landing)  # the same documents dropped again as new files
+    run()
+    artists = sorted_rows(store.read_raw(schemas.ARTISTS_TABLE, schemas.ARTIST_ENTRY), "name", "uri")
+    assert artists == [("A", "lib:artist:1"), ("A", "lib:artist:2"), ("B", None)]
+    assert store.read_raw(schemas.TRACKS_TABLE, schemas.TRACK_ENTRY).count() == 1
+    assert store.read_raw(schemas.ALBUMS_TABLE, schemas.ALBUM_ENTRY).count() == 1
