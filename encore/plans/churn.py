@@ -45,8 +45,11 @@ def churn_artist_by_listener(raw: DataFrame, offset_hours: int = 0) -> DataFrame
     return period_churn(plays, ["username", "artist_name"])
 
 
-def latest_month(plays: DataFrame) -> Column:
-    """The latest UTC month index of `plays` (which carry `utc`), as a scalar subquery."""
+def latest_month(plays: DataFrame, as_of: str | None = None) -> Column:
+    """The month the snapshot runs to: `as_of` ('yyyy-MM') when given, else the latest UTC month
+    of `plays` (which carry `utc`) as a scalar subquery."""
+    if as_of:
+        return F.lit(int(as_of[:4]) * 12 + int(as_of[5:7]) - 1)
     return plays.select(F.max(P.period_index("utc", P.MONTHLY))).scalar()
 
 
@@ -57,10 +60,13 @@ def month_snapshot(plays: DataFrame, keys: Sequence[str], as_of: Column) -> Data
     return snap.select(P.period_label("idx", P.MONTHLY).alias("year_month"), *keys, "status", "n_plays")
 
 
-def churn_monthly_snapshot(raw: DataFrame) -> DataFrame:
-    """Per artist, a status for every month from its first play to the latest month in the data."""
+def churn_monthly_snapshot(raw: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Per artist, a status for every month from its first play to the latest month in the data
+    (or to `as_of`; plays after it are left out)."""
     plays = timed_plays(raw, ARTIST).withColumnRenamed(ARTIST, "artist_name")
-    return month_snapshot(plays, ["artist_name"], latest_month(plays)).drop("n_plays")
+    if as_of:
+        plays = plays.filter(P.period_index("utc", P.MONTHLY) <= latest_month(plays, as_of))
+    return month_snapshot(plays, ["artist_name"], latest_month(plays, as_of)).drop("n_plays")
 
 
 def churn_track_snapshot(raw: DataFrame) -> DataFrame:
@@ -77,10 +83,12 @@ def churn_snapshot_by_listener(raw: DataFrame) -> DataFrame:
     return month_snapshot(plays, ["username", "artist_name"], latest_month(plays)).drop("n_plays")
 
 
-def listener_churn_snapshot(raw: DataFrame) -> DataFrame:
+def listener_churn_snapshot(raw: DataFrame, as_of: str | None = None) -> DataFrame:
     """Per listener, a monthly activity status and play count; plays of any kind count."""
     plays = timed_plays(raw)
-    return month_snapshot(plays, ["username"], latest_month(plays))
+    if as_of:
+        plays = plays.filter(P.period_index("utc", P.MONTHLY) <= latest_month(plays, as_of))
+    return month_snapshot(plays, ["username"], latest_month(plays, as_of))
 
 
 def churn_status_summary(snapshot: DataFrame) -> DataFrame:

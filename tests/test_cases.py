@@ -187,3 +187,10 @@ def test_schema_drift_lists_changed_and_missing_columns(spark):
     before = spark.createDataFrame([("1", "a", True)], "a string, b string, d boolean")
     assert sorted_rows(schema_drift(now, before), "column_name", "current_type", "stored_type") == [
         ("a", "bigint", "string"), ("c", "double", None), ("d", None, "boolean")]
+
+
+def test_snapshot_to_a_chosen_month(spark):
+    out = churn.churn_monthly_snapshot(monthly_gap_plays(spark), as_of="2024-07")
+    got = sorted_rows(out, "year_month", "status")
+    assert got[-3:] == [("2024-05", "ACTIVE"), ("2024-06", "CHURN"), ("2024-07", "INACTIVE")]
+    assert len(got) == 9
