@@ -66,8 +66,11 @@ def shift_hours(ts: Column | str, hours: int = LOCAL_OFFSET_HOURS) -> Column:
 
 
 def epoch_seconds_to_local(seconds: Column | str, hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """Epoch seconds plus a fixed offset, as a zone-less timestamp; NULL beyond year 9999."""
-    x = _col(seconds) + F.lit(hours * 3600)
+    """Epoch seconds plus a fixed offset, as a zone-less timestamp; NULL beyond year 9999.
+
+    The addition cannot overflow into an error: an out-of-range value becomes NULL.
+    """
+    x = F.try_add(_col(seconds), F.lit(hours * 3600).cast("bigint"))
     in_range = (x >= MIN_EPOCH_SECOND) & (x <= MAX_EPOCH_SECOND)
     return F.when(in_range, F.timestamp_add("SECOND", x, _epoch_ntz()))
 

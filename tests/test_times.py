@@ -59,7 +59,8 @@ def test_parse_matches_python(spark, values):
 
 def test_local_fields_and_offline_seconds(spark):
     df = spark.createDataFrame([("2024-01-31T17:30:00Z", 1706722200), ("2016-03-12T19:45:00Z", 0),
-                                (None, 253402300799), ("2024-06-01T00:00:00Z", -86400)], "ts string, off long")
+                                (None, 253402300799), ("2024-06-01T00:00:00Z", -86400),
+                                ("2024-06-01T00:00:00Z", 9223372036854775807)], "ts string, off long")
     utc = times.parse_utc_instant("ts")
     local = times.shift_hours(utc)
     rows = df.select(times.clock_hm(local), times.clock_h(local), times.month_label(utc),
@@ -69,6 +70,7 @@ def test_local_fields_and_offline_seconds(spark):
         ("02:45", "02", "2016-03", dt.datetime(1970, 1, 1, 7, 0)),
         (None, None, None, None),
         ("07:00", "07", "2024-06", dt.datetime(1969, 12, 31, 7, 0)),
+        ("07:00", "07", "2024-06", None),
     ]
 
 
