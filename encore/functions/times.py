@@ -118,3 +118,10 @@ def month_index_label(idx: Column | str) -> Column:
 def day_index_label(idx: Column | str) -> Column:
     """'yyyy-MM-dd' label of a day index."""
     return F.date_from_unix_date(_col(idx).cast("int")).cast("string")
+
+
+def epoch_seconds(ts: Column | str) -> Column:
+    """Seconds since 1970-01-01 of a zone-less timestamp, read as UTC (fraction dropped)."""
+    c = _col(ts)
+    return (F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+            + F.floor(F.second(c)).cast("bigint"))

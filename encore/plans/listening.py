@@ -143,6 +143,24 @@ def monthly_attribute_profile(raw: DataFrame, attributes: DataFrame) -> DataFram
                     "avg_energy", "avg_danceability", "avg_valence", "avg_tempo"))
 
 
+def offline_share(raw: DataFrame) -> DataFrame:
+    """Per listener and UTC month: plays, plays made offline, their share, and the mean hours
+    from an offline play (offline_timestamp, epoch seconds) to its report (ts). Offline times
+    outside the epoch-second range, such as milliseconds, are left out of the mean."""
+    plays = timed_plays(raw)
+    off = F.col("offline_timestamp")
+    valid_off = F.col("offline") & off.between(0, times.MAX_EPOCH_SECOND)
+    delay = F.when(valid_off, (times.epoch_seconds("utc") - off) / 3600.0)
+    return (plays.groupBy("username", times.month_label("utc").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("n_plays"), F.count_if(F.col("offline")).alias("n_offline"),
+                 F.avg(delay).alias("avg_report_delay_hours"))
+            .withColumn("offline_share", F.col("n_offline") / F.col("n_plays")))
+
+
+def offline_share_job(spark: SparkSession, tables: str) -> DataFrame:
+    return offline_share(read_table(spark, tables, "plays_raw"))
+
+
 def monthly_play_counts_job(spark: SparkSession, tables: str) -> DataFrame:
     return monthly_play_counts(read_table(spark, tables, "plays_raw"))
 
@@ -268,3 +286,12 @@ SELECT username, year_month, CAST(sum(n) AS BIGINT) AS n_plays,
        sum(tempo * n) FILTER (WHERE tempo > 0) / sum(n) FILTER (WHERE tempo > 0) AS avg_tempo
 FROM p JOIN a USING (track_uri) GROUP BY 1, 2
 """
+
+OFFLINE_SHARE_SQL = f"""
+SELECT username, strftime(utc, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS n_plays,
+       CAST(count(*) FILTER (WHERE offline) AS BIGINT) AS n_offline,
+       avg((epoch(utc) - offline_timestamp) / 3600.0)
+         FILTER (WHERE offline AND offline_timestamp BETWEEN 0 AND 253402300799) AS avg_report_delay_hours,
+       count(*) FILTER (WHERE offline) / count(*) AS offline_share
+FROM {_V} GROUP BY 1, 2
+"""
