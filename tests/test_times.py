@@ -78,3 +78,11 @@ def test_period_index_labels_round_trip(spark):
     df = spark.range(1).select(F.lit("2024-02-29 23:59:59").cast("timestamp_ntz").alias("t"))
     r = df.select(times.month_index_label(times.month_index("t")), times.day_index_label(times.day_index("t"))).first()
     assert tuple(r) == ("2024-02", "2024-02-29")
+
+
+def test_epoch_seconds_of_zone_less_timestamps(spark):
+    values = ["1970-01-01 00:00:00", "2016-03-13 02:30:00.9", "1969-12-31 23:59:59", "2024-02-29 12:00:00"]
+    df = spark.createDataFrame([(v,) for v in values], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+    got = [r[0] for r in df.select(times.epoch_seconds("t")).collect()]
+    want = [int((dt.datetime.fromisoformat(v) - dt.datetime(1970, 1, 1)).total_seconds() // 1) for v in values]
+    assert got == want
