@@ -7,6 +7,7 @@ succeeded, with the stored table's row and column counts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,15 +67,26 @@ def ingest_library(store: Store, documents: DataFrame | None, load_id: str | Non
     return out
 
 
+def _files_or_none(read, spark: SparkSession, folder: str) -> DataFrame | None:
+    """The export rows of `folder`, or None when the folder or its matching files are missing."""
+    try:
+        df = read(spark, folder)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+            return None
+        raise
+    return df if exports.has_input(df) else None
+
+
 def ingest_export_folder(store: Store, spark: SparkSession, folder: str) -> DataFrame:
-    """One ingest run over a folder of dropped export files: extended, basic and library."""
+    """One ingest run over a folder of dropped export files: extended, basic and library.
+
+    A missing folder, or one without files of a kind, records a failed event for those tables.
+    """
     load_id = new_load_id()
-    ext = exports.read_extended_history(spark, folder)
-    basic = exports.read_basic_history(spark, folder)
-    lib = exports.read_library(spark, folder)
-    e1 = ingest_extended_history(store, ext if exports.has_input(ext) else None, load_id)
-    e2 = ingest_basic_history(store, basic if exports.has_input(basic) else None, load_id)
-    e3 = ingest_library(store, lib if exports.has_input(lib) else None, load_id)
+    e1 = ingest_extended_history(store, _files_or_none(exports.read_extended_history, spark, folder), load_id)
+    e2 = ingest_basic_history(store, _files_or_none(exports.read_basic_history, spark, folder), load_id)
+    e3 = ingest_library(store, _files_or_none(exports.read_library, spark, folder), load_id)
     return e1.unionByName(e2).unionByName(e3)
 
 

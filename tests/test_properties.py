@@ -223,3 +223,10 @@ def test_sliced_lag_equals_plain_lag(spark):
     want = df.withColumn("prev", F.lag("p").over(w))
     got = grouped_lag(df, ["g"], ["t", "p"], "p", "prev", slices=6)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_missing_export_folder_records_failed_events(spark, tmp_path):
+    store = Store(spark, fresh_work_dir(spark, "test-missing-folder"))
+    events = ingest.ingest_export_folder(store, spark, str(tmp_path / "never-created")).collect()
+    assert len(events) == 5
+    assert {(e["status"], e["state"]) for e in events} == {(schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE)}
