@@ -41,6 +41,10 @@ def record_head(page_id: Column, url: Column, sha1: Column, n_bytes: Column, ref
         _line("Content-Length", length.cast("string")), F.lit("\r\n"), http)
 
 
+def _address(payload: str) -> Column:
+    return F.unhex(F.sha2(payload, 256))
+
+
 def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES,
                   date: str = "2024-01-01T00:00:00Z") -> None:
     """Write one record per row of `pages` (page_id, url, html) under `folder`.
@@ -52,7 +56,7 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
     spark = pages.sparkSession
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload"))
-    described = rows.select("page_id", "url", F.sha2("payload", 256).alias("digest"), F.sha1("payload").alias("sha1"),
+    described = rows.select("page_id", "url", _address("payload").alias("digest"), F.sha1("payload").alias("sha1"),
                             F.octet_length("payload").cast("long").alias("n_bytes"))
     described.write.parquet(f"{folder}/described")
     described = spark.read.parquet(f"{folder}/described")
@@ -64,12 +68,9 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_RE
      .select("page_id", "digest", record_head(F.col("page_id"), F.col("url"), F.col("sha1"), F.col("n_bytes"), refers,
                                               date).alias("head"))
      .write.parquet(f"{folder}/records"))
-    kept = owners.select(F.col("owner").alias("page_id"), "digest")
-    (rows.join(kept.select("page_id").distinct(), "page_id", "left_semi")
-     .select("page_id", F.sha2("payload", 256).alias("digest"), "payload")
-     .join(kept, ["page_id", "digest"], "left_semi")
-     .select("digest", "payload").dropDuplicates(["digest"])
-     .write.parquet(f"{folder}/payloads"))
+    # Copies of a payload drop out in each task before the bytes are shuffled.
+    (rows.select(_address("payload").alias("digest"), "payload").dropDuplicates(["digest"])
+     .write.option("compression", "zstd").parquet(f"{folder}/payloads"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
