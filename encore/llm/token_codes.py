@@ -2,9 +2,9 @@
 
 An id is cut into chunks of `CHUNK_BITS`. The lowest chunks of all ids form the first level; the
 next chunks of those ids that have one form the second level, and so on. On every level a bitmap
-says which entries go on, and a rank directory counts its ones up to every 512th entry. So the
-place of an id's next chunk is one directory entry plus at most 512 counted bits, and any token
-can be read without decoding its neighbours.
+says which entries go on, and a rank directory counts its ones up to every 64th entry. So the
+place of an id's next chunk is one directory entry plus the ones in part of one machine word, and
+any token can be read without decoding its neighbours.
 
 A corpus is stored as segments of about `SEGMENT_TOKENS` ids in ascending document order, one
 row of a Parquet table each.
@@ -15,22 +15,23 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from encore.llm.words import text_slices
 from encore.session import fresh_work_dir
 from encore.tables import read_table
 
 CHUNK_BITS = 8
-RANK_STEP = 512
+RANK_STEP = 64
 SEGMENT_TOKENS = 1 << 20
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 500_000
 END_OF_DOCUMENT = 1
 SEGMENT_SCHEMA = ("part int, segment int, doc_ids binary, doc_starts binary, n_tokens long, "
                   "chunks array<binary>, more array<binary>, ranks array<binary>")
@@ -40,24 +41,56 @@ DOC_SCHEMA = "part int, segment int, doc_id long, at long, n_tokens long, ids_cr
 class TextEncoder:
     """Ids of whole texts from a tokenizer that never joins words across ASCII white space.
 
-    Words that come again are looked up instead of encoded again; the table of known words is
-    emptied when it reaches `MAX_CACHED_WORDS`, which changes no result.
+    Words that come again are looked up instead of encoded again. When more than
+    `MAX_CACHED_WORDS` are known, only those of the texts at hand stay; this changes no result.
+    Where the tokenizer's model takes a Latin word in one piece, new words go to it directly.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        lower = {c: self.tokenizer.normalizer.normalize_str(c) if self.tokenizer.normalizer else c
+                 for c in map(chr, range(0x250)) if c.isalpha()}
+        letters = {c: spell(n)[0][0] for c, n in lower.items() if n.isalpha()}
+        self.spelling = str.maketrans(letters)
+        probe = "".join(letters)
+        whole = self.tokenizer.encode(probe, add_special_tokens=False).ids
+        self.letters = set(letters) if self._model_ids(probe) == whole else set()
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]
+
+    def _word(self, word: bytes) -> bytes:
+        got = self.known.get(word)
+        if got is None:
+            text = word.decode()
+            stem = text.rstrip(".,!?;:")
+            if self.letters.issuperset(stem) and stem:
+                # Marks after a letter are a piece of their own.
+                got = np.array(self._model_ids(stem), dtype="<u4").tobytes() if len(stem) == len(text) else \
+                    self._word(stem.encode()) + self._word(text[len(stem):].encode())
+            else:
+                got = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            self.known[word] = got
+        return got
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian unsigned 32-bit integers; null is empty."""
         split = [(t or "").encode().split() for t in texts]
+        words = set().union(*split)
+        for word in words.difference(self.known):
+            self._word(word)
+        out = [b"".join(map(self.known.__getitem__, of_text)) for of_text in split]
         if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known)) if split else []
-        for word, e in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = {w: self.known[w] for w in words}
+        return out
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """The encoder that all tasks of a worker process share."""
+    return TextEncoder(tokenizer_file)
 
 
 def pack(ids: np.ndarray) -> dict[str, list[bytes]]:
@@ -83,26 +116,20 @@ def take(levels: dict[str, list[bytes]], positions: np.ndarray) -> np.ndarray:
     asked, at = np.arange(len(positions)), np.asarray(positions, dtype=np.int64)
     for depth, (chunks, more, ranks) in enumerate(zip(levels["chunks"], levels["more"], levels["ranks"])):
         out[asked] |= np.frombuffer(chunks, np.uint8)[at].astype(np.uint32) << np.uint32(CHUNK_BITS * depth)
-        words = np.frombuffer(more + bytes(-len(more) % (RANK_STEP // 8)), "<u8")
-        goes_on = (words[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) > 0
-        asked, at = asked[goes_on], at[goes_on]
-        if not len(asked):
+        words = np.frombuffer(more + bytes(-len(more) % 8), "<u8")
+        word, bit = words[at >> 6], (at & 63).astype(np.uint64)
+        goes_on = (word >> bit) & np.uint64(1) > 0
+        if not goes_on.any():
             break
-        # Ones before each position: the directory's, then those of the words and bits since.
-        begun = at - at % RANK_STEP
-        before = np.frombuffer(ranks, "<u4")[at // RANK_STEP].astype(np.int64)
-        for k in range(RANK_STEP // 64):
-            word = words[(begun >> 6) + k]
-            left = np.clip(at - begun - 64 * k, 0, 64)
-            mask = np.where(left == 64, ~np.uint64(0), (np.uint64(1) << (left % 64).astype(np.uint64)) - np.uint64(1))
-            before += np.bitwise_count(word & mask)
-        at = before
+        asked, at, word, bit = asked[goes_on], at[goes_on], word[goes_on], bit[goes_on]
+        earlier = np.bitwise_count(word & ((np.uint64(1) << bit) - np.uint64(1)))
+        at = np.frombuffer(ranks, "<u4")[at >> 6].astype(np.int64) + earlier
     return out
 
 
 def _segments(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, number = text_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype="<u4").tobytes()
         ids: list[bytes] = []
         docs: list[int | None] = []
