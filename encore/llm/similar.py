@@ -16,6 +16,7 @@ tree, so a dense block costs about one comparison per set and never all pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -211,54 +212,71 @@ def _suspects(docs: DataFrame, classes: DataFrame, sampled: DataFrame) -> DataFr
 
 def _candidate_edges(suspects: DataFrame, sampled: DataFrame) -> DataFrame:
     """Edges whose connected components hold every linked pair of `suspects`."""
-    counts = sampled.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    counts = sampled.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     # Counted shingles come before the others, and rare ones before frequent ones.
-    place = F.struct((~F.col("counted")).alias("late"), F.when(F.col("counted"), F.col("n")).alias("n"), "shingle", "first")
+    place = F.struct((~F.col("counted")).alias("late"), F.when(F.col("counted"), F.col("n")).alias("n"), "shingle")
     shared = (sampled.join(counts, "shingle").groupBy("doc_id")
               .agg(F.array_sort(F.collect_list(place)).alias("places"), F.count_if("counted").alias("n_shared")))
     # Shingles that only one suspect has stand before all these.
     room = F.greatest(F.lit(0), F.col("prefix") - (F.col("n_counted") - F.col("n_shared"))).cast("int")
-    return (shared.join(suspects.select("doc_id", "prefix", "n_counted"), "doc_id")
-            .select("doc_id", F.explode(F.slice("places", F.lit(1), room)).alias("place"))
-            .select(F.col("doc_id").alias("a"), F.col("place.first").alias("b")))
+    first = (shared.join(suspects.select("doc_id", "prefix", "n_counted"), "doc_id")
+             .select("doc_id", F.explode(F.slice("places", F.lit(1), room)).alias("place"))
+             .select(F.col("doc_id").alias("a"), "place.shingle"))
+    folder = fresh_work_dir(suspects.sparkSession, "prefixes")
+    first.write.parquet(folder)
+    first = suspects.sparkSession.read.parquet(folder)
+    return first.join(first.groupBy("shingle").agg(F.min("a").alias("b")), "shingle").filter("a != b").select("a", "b")
 
 
 def _links(suspects: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all similar sets within each group; `groups` has node and component.
 
-    Small groups share blocks. Of a large group, the sets similar to its first document are one
-    already, so only the rest is compared: with itself and with them, in blocks of bounded size.
+    Large groups are first cut by size, since similar sets have similar sizes: each set goes to
+    its own band and to the next. Small groups share blocks. Of a band that is still large, the
+    sets similar to its first document are one already, so only the rest is compared: with itself
+    and with them, in blocks of bounded size.
     """
-    half = BLOCK_SHINGLES // 2
-    placed = suspects.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    sizes = placed.groupBy("component").agg(F.sum("n_shingles").alias("size"))
-    total = sizes.filter(F.col("size") <= half).agg(F.sum("size")).first()[0] or 0
-    placed = placed.join(sizes, "component").select("component", "doc_id", "text", "n_shingles", "size")
-    small = placed.filter(F.col("size") <= half).select(
-        F.concat(F.lit("small "), F.pmod(F.xxhash64("component"), F.lit(-(-total // half) or 1))).alias("block"), "doc_id", "text")
-    link = lambda df: df.groupBy("block").applyInArrow(_link_block(words, percent), EDGES)
-    large = placed.filter(F.col("size") > half)
+    spark, half = suspects.sparkSession, BLOCK_SHINGLES // 2
+    folder = fresh_work_dir(spark, "blocks")
+
+    def settle(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    sets = suspects.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    big = (sets.groupBy("component").agg(F.sum("n_shingles").alias("size")).filter(F.col("size") > half)
+           .select("component", F.lit(True).alias("big")))
+    band = F.floor(F.log("n_shingles") / (-0.999 * math.log(percent / 100)))
+    sets = sets.join(big, "component", "left").select("doc_id", "n_shingles", "component", F.explode(
+        F.when(F.col("big"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))).alias("band"))
+    sizes = sets.groupBy("component", "band").agg(F.sum("n_shingles").alias("size"), F.min("doc_id").alias("pivot"))
+    sets = settle(sets.join(sizes, ["component", "band"]), "sets")
+    total = sets.filter(F.col("size") <= half).agg(F.sum("n_shingles")).first()[0] or 0
+    texts = suspects.select("doc_id", "text")
+    link = lambda df: df.join(texts, "doc_id").groupBy("block").applyInArrow(_link_block(words, percent), EDGES)
+    links = link(sets.filter(F.col("size") <= half).select("doc_id", F.concat(F.lit("small "), F.pmod(
+        F.xxhash64("component", "band"), F.lit(-(-total // half) or 1))).alias("block")))
+    large = sets.filter(F.col("size") > half)
     if large.isEmpty():
-        return link(small)
-    pivots = suspects.select(F.col("doc_id").alias("component"), F.col("text").alias("pivot_text"))
-    near = (large.join(pivots, "component").select("doc_id", F.col("component").alias("pivot"), "text", "pivot_text")
-            .mapInArrow(_link_to_pivot(words, percent), "doc_id long, pivot long, linked boolean"))
-    folder = fresh_work_dir(suspects.sparkSession, "pivots")
-    near.write.parquet(folder)
-    near = suspects.sparkSession.read.parquet(folder)
-    known = large.join(near.select("doc_id", "linked").distinct(), "doc_id")
+        return links
+    pivots = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
+    near = settle(large.select("doc_id", "pivot").join(texts, "doc_id").join(pivots, "pivot")
+                  .select("doc_id", "pivot", "text", "pivot_text")
+                  .mapInArrow(_link_to_pivot(words, percent), "doc_id long, pivot long, linked boolean"), "near")
+    known = large.join(near.distinct(), ["doc_id", "pivot"])
     parts = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("n_shingles"))), F.lit(0)) / half).cast("int")
-    split = known.groupBy("component").agg(parts(F.col("linked")).alias("n_near"), parts(~F.col("linked")).alias("n_far"))
-    known = known.join(split.filter("n_far > 0"), "component").withColumn(
+    split = (known.groupBy("component", "band").agg(parts(F.col("linked")).alias("n_near"), parts(~F.col("linked")).alias("n_far"))
+             .filter("n_far > 0"))
+    known = known.join(split, ["component", "band"]).withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.when(F.col("linked"), F.col("n_near")).otherwise(F.col("n_far"))).cast("int"))
     blocks = F.expr("""case when linked then transform(sequence(0, n_far - 1), f -> concat('near ', part, ' far ', f))
         else concat(transform(sequence(0, n_near - 1), n -> concat('near ', n, ' far ', part)),
                     transform(filter(sequence(0, n_far - 1), f -> f != part),
                               f -> concat('far ', least(f, part), ' far ', greatest(f, part)))) end""")
-    far = (known.select("component", F.explode(blocks).alias("part"), "doc_id", "text")
-           .select(F.concat_ws(" ", "component", "part").alias("block"), "doc_id", "text"))
+    far = (known.select("component", "band", F.explode(blocks).alias("part"), "doc_id")
+           .select(F.concat_ws(" ", "component", "band", "part").alias("block"), "doc_id"))
     return (near.filter("linked").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
-            .unionByName(link(small)).unionByName(link(far)))
+            .unionByName(links).unionByName(link(far)))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, sample: float | None = None) -> DataFrame:
