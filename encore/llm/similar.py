@@ -33,7 +33,7 @@ GROUPS = 32
 LEAF = 32
 FANOUT = 16
 # Shingles that one block may hold; larger candidate groups are split.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 600_000
 MEMBER_SCHEMA = "doc_id long, n_shingles long, prefix long, n_counted long, own long, digest binary"
 SAMPLED_SCHEMA = "doc_id long, own long, shingle long, counted boolean"
 

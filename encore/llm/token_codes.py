@@ -31,7 +31,7 @@ from encore.tables import read_table
 CHUNK_BITS = 8
 RANK_STEP = 64
 SEGMENT_TOKENS = 1 << 20
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 400_000
 END_OF_DOCUMENT = 1
 SEGMENT_SCHEMA = ("part int, segment int, doc_ids binary, doc_starts binary, n_tokens long, "
                   "chunks array<binary>, more array<binary>, ranks array<binary>")

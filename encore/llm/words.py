@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _U64 = np.uint64
 _RNG = np.random.default_rng(20240611)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
