@@ -1,35 +1 @@
 """Scalar column expressions: time parsing, local clock fields, period labels, ratios."""
-
-from encore.functions.times import (
-    LOCAL_OFFSET_HOURS,
-    clock_h,
-    clock_hm,
-    day_index,
-    day_index_label,
-    day_label,
-    epoch_seconds_to_local,
-    month_index,
-    month_index_label,
-    month_label,
-    parse_basic_end_time,
-    parse_local_iso,
-    parse_utc_instant,
-    shift_hours,
-)
-
-__all__ = [
-    "LOCAL_OFFSET_HOURS",
-    "clock_h",
-    "clock_hm",
-    "day_index",
-    "day_index_label",
-    "day_label",
-    "epoch_seconds_to_local",
-    "month_index",
-    "month_index_label",
-    "month_label",
-    "parse_basic_end_time",
-    "parse_local_iso",
-    "parse_utc_instant",
-    "shift_hours",
-]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.operators.periods import FIRST_STREAM, NO_STREAKS, STREAKS
+from encore.operators.ranking import grouped_row_number
 
 
 def shared_title_streaks(pairs: DataFrame, title: Sequence[str], artist: str, idx: str = "idx") -> DataFrame:
@@ -51,8 +52,8 @@ def shared_title_streaks(pairs: DataFrame, title: Sequence[str], artist: str, id
                     .filter(~F.col(artist).eqNullSafe(F.col("first_artist")) | (F.col("first_status") == STREAKS)))
     rows = (streak_pairs.groupBy(*title, artist, "nth_streak")
             .agg(F.count(F.lit(1)).alias("cnt_streaks"), F.min(idx).alias("start_idx"), F.max(idx).alias("end_idx")))
-    by_length = Window.partitionBy(*title).orderBy(F.desc("cnt_streaks"), F.asc("nth_streak"), F.asc_nulls_first(artist))
-    return (rows
-            .withColumn("nth_streak", F.col("nth_streak").cast("bigint"))
-            .withColumn("cnt_streaks", F.col("cnt_streaks").cast("bigint"))
-            .withColumn("streak_rank", F.row_number().over(by_length).cast("bigint")))
+    # A common title has streaks of more artists than one task should sort.
+    rows = (rows.withColumn("nth_streak", F.col("nth_streak").cast("bigint"))
+            .withColumn("cnt_streaks", F.col("cnt_streaks").cast("bigint")))
+    by_length = [F.desc("cnt_streaks"), F.asc("nth_streak"), F.asc_nulls_first(artist)]
+    return grouped_row_number(rows, title, by_length, out="streak_rank")

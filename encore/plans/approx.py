@@ -13,8 +13,8 @@ from encore.functions import times
 from encore.plans.plays import ARTIST, timed_plays
 from encore.tables import read_table
 
-# HLL sketch size: 2^12 buckets, a relative standard error of about 1.6%.
-HLL_LG_K = 12
+# HLL sketch size: 2^14 buckets, a relative standard error of about 0.8%.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 TOP_TRACKS = 100

@@ -7,6 +7,9 @@ succeeded, with the stored table's row and column counts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,16 +41,20 @@ def load_table(store: Store, table: str, rows: DataFrame | None, schema: T.Struc
     try:
         state, _ = store.merge_raw(table, rows, schema, load_id, dedupe_first_load=dedupe_first_load)
     except Exception as e:
-        store.record(load_id, table, schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE, message=str(e)[:2000])
+        store.record(load_id, table, schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE, message=str(e))
         raise
     n_row, n_col = store.shape(table, schema)
     return store.record(load_id, table, schemas.STATUS_SUCCESS, state, n_row=n_row, n_col=n_col)
 
 
 def ingest_extended_history(store: Store, plays: DataFrame | None, load_id: str | None = None,
-                            dedupe_first_load: bool = True) -> DataFrame:
-    """Load extended play history into the raw plays table."""
-    return load_table(store, schemas.EXTENDED_TABLE, plays, schemas.RAW_PLAYS, load_id, dedupe_first_load)
+                            dedupe_first_load: bool = True, schema: T.StructType = schemas.RAW_PLAYS) -> DataFrame:
+    """Load extended play history into the raw plays table.
+
+    A `schema` with more columns than the table had so far widens it: rows stored earlier have
+    NULL in the new ones.
+    """
+    return load_table(store, schemas.EXTENDED_TABLE, plays, schema, load_id, dedupe_first_load)
 
 
 def ingest_basic_history(store: Store, plays: DataFrame | None, load_id: str | None = None) -> DataFrame:
@@ -78,13 +85,17 @@ def _files_or_none(read, spark: SparkSession, folder: str) -> DataFrame | None:
     return df if exports.has_input(df) else None
 
 
-def ingest_export_folder(store: Store, spark: SparkSession, folder: str) -> DataFrame:
+def ingest_export_folder(store: Store, spark: SparkSession, folder: str, fields: Mapping[str, str] | None = None,
+                         plays_schema: T.StructType = schemas.RAW_PLAYS) -> DataFrame:
     """One ingest run over a folder of dropped export files: extended, basic and library.
 
+    `fields` and `plays_schema` describe the extended files as in `exports.read_extended_history`.
+
     A missing folder, or one without files of a kind, records a failed event for those tables.
     """
     load_id = new_load_id()
-    e1 = ingest_extended_history(store, _files_or_none(exports.read_extended_history, spark, folder), load_id)
+    read_plays = partial(exports.read_extended_history, schema=plays_schema, fields=fields)
+    e1 = ingest_extended_history(store, _files_or_none(read_plays, spark, folder), load_id, schema=plays_schema)
     e2 = ingest_basic_history(store, _files_or_none(exports.read_basic_history, spark, folder), load_id)
     e3 = ingest_library(store, _files_or_none(exports.read_library, spark, folder), load_id)
     return e1.unionByName(e2).unionByName(e3)
@@ -117,8 +128,9 @@ def ingest_basic_history_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def _library_job(spark: SparkSession, tables: str, table: str) -> DataFrame:
     store = _store(spark, "ingest-library")
-    ingest_library(store, read_table(spark, tables, "library_exports"))
-    return store.read_raw(table, LIBRARY_TABLES[table][1])
+    entries, schema = LIBRARY_TABLES[table]
+    load_table(store, table, entries(read_table(spark, tables, "library_exports")), schema)
+    return store.read_raw(table, schema)
 
 
 def ingest_library_tracks_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans import normalize
-from encore.plans.plays import ARTIST, NAME_COLUMNS
+from encore.plans.plays import ALBUM, ARTIST, NAME_COLUMNS
 from encore.sources import library
 from encore.tables import read_table
 
@@ -52,11 +52,25 @@ def skip_rate_job(spark: SparkSession, tables: str) -> DataFrame:
     return skip_rate(read_table(spark, tables, "plays_raw"))
 
 
+def skip_rate_enriched(plays: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Skip rate over plays enriched with every matching library entry.
+
+    Each play counts once per matching artist entry and album entry, at least once each. Plays
+    are counted per name first and the counts multiplied, so a hot album is one row in the joins.
+    """
+    by_artist = artists.filter("name IS NOT NULL").groupBy(F.col("name").alias(ARTIST)).agg(F.count("*").alias("_artists"))
+    by_album = (albums.filter("artist IS NOT NULL AND album IS NOT NULL")
+                .groupBy(F.col("artist").alias(ARTIST), F.col("album").alias(ALBUM)).agg(F.count("*").alias("_albums")))
+    times = F.coalesce("_artists", F.lit(1)) * F.coalesce("_albums", F.lit(1))
+    return (skip_rate(plays).join(by_artist, ARTIST, "left").join(by_album, [ARTIST, ALBUM], "left")
+            .select(*NAME_COLUMNS, *[(F.col(c) * times).alias(c) for c in ("count_skipped", "count_unskipped", "count_total")],
+                    "skip_rate"))
+
+
 def skip_rate_enriched_job(spark: SparkSession, tables: str) -> DataFrame:
     exports = read_table(spark, tables, "library_exports")
-    enriched = normalize.ssot_table(normalize.extended_stream_table(read_table(spark, tables, "plays_raw")),
-                                    library.saved_artists(exports), library.saved_albums(exports))
-    return skip_rate(enriched)
+    return skip_rate_enriched(normalize.extended_stream_table(read_table(spark, tables, "plays_raw")),
+                              library.saved_artists(exports), library.saved_albums(exports))
 
 
 def skip_share_by_reason_job(spark: SparkSession, tables: str) -> DataFrame:

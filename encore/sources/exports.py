@@ -7,6 +7,8 @@ truncated file aborts its load before anything is written.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,9 +36,17 @@ def read_json_export(spark: SparkSession, folder: str, schema: T.StructType, glo
     return reader.json(folder)
 
 
-def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED_GLOB) -> DataFrame:
-    """Extended play history: audio and video exports alike."""
-    return read_json_export(spark, folder, schemas.RAW_PLAYS, glob)
+def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED_GLOB,
+                          schema: T.StructType = schemas.RAW_PLAYS, fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Extended play history: audio and video exports alike.
+
+    `fields` maps a column to the export's field where the two are named differently, as the
+    identifier fields of many services are. A `schema` with more columns keeps further fields.
+    """
+    fields = fields or {}
+    in_files = T.StructType([T.StructField(fields.get(f.name, f.name), f.dataType) for f in schema.fields])
+    rows = read_json_export(spark, folder, in_files, glob)
+    return rows.toDF(*schema.fieldNames())
 
 
 def read_basic_history(spark: SparkSession, folder: str, glob: str = BASIC_GLOB) -> DataFrame:

@@ -77,10 +77,6 @@ class Store:
             return None
         return df if with_load_id else df.select(*schema.fieldNames())
 
-    def raw_or_empty(self, table: str, schema: T.StructType) -> DataFrame:
-        df = self.read_raw(table, schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
-
     def merge_raw(self, table: str, new: DataFrame, schema: T.StructType, load_id: str,
                   dedupe_first_load: bool = True) -> tuple[str, DataFrame]:
         """Append the distinct rows of `new` that the table lacks; returns (state, appended rows).
@@ -122,25 +118,31 @@ class Store:
     # ---- load history ----
     def record(self, load_id: str, table: str, status: str, state: str, n_row: int | None = None,
                n_col: int | None = None, message: str | None = None) -> DataFrame:
-        """Append one load event; called only after the write it describes has finished."""
+        """Store one load event; called only after the write it describes has finished.
+
+        A load has one event per table: recording it again replaces the first.
+        """
         if message is None and n_row is not None:
             message = f'{{"n_row": {n_row}, "n_col": {n_col}}}'
         event = [(load_id, local_now_iso(), schemas.EVENT_TRANSFORMATION, table, status, state, n_row, n_col, message)]
         schema = T.StructType([T.StructField("run_id", T.StringType(), True)] + schemas.AUDIT_EVENT.fields)
         df = self.spark.createDataFrame(event, schema)
-        df.write.mode("append").parquet(self.history_path())
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id", "table_name")
+         .parquet(self.history_path()))
         return df
 
     def history(self) -> DataFrame:
         schema = T.StructType([T.StructField("run_id", T.StringType(), True)] + schemas.AUDIT_EVENT.fields)
         df = read_if_exists(self.spark, self.history_path(), schema)
-        return df if df is not None else self.spark.createDataFrame([], schema)
+        return df.select(*schema.fieldNames()) if df is not None else self.spark.createDataFrame([], schema)
 
     # ---- published tables ----
     def publish(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write `df` whole into a new version of `table`, then make that version current."""
         version = new_load_id("v")
         path = f"{self.root}/master/{table}/{version}"
+        if partition_by:  # rows of a partition meet in few tasks, and large partitions still split
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
