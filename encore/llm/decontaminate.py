@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.words import map_texts
 from encore.tables import read_table
 
 MAX_ERROR_SHARE = 0.05
@@ -128,7 +129,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error_share:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     out = None
     for items in _passes(benchmark, chars_per_pass):
-        found = rows.mapInArrow(search(items), MATCH_SCHEMA)
+        found = map_texts(rows, search(items), MATCH_SCHEMA)
         out = found if out is None else out.unionByName(found)
     return out
 
@@ -143,7 +144,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_error_share: fl
                 yield batch.filter(pa.array([not matcher.matches(t.as_py()) for t in batch.column("text")], pa.bool_()))
         return run
     for items in _passes(benchmark, chars_per_pass):
-        docs = docs.mapInArrow(clean(items), docs.schema)
+        docs = map_texts(docs, clean(items), docs.schema)
     return docs
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.words import find_words, text_bytes, text_slices, windows
+from encore.llm.words import find_words, map_texts, text_bytes, text_slices, windows
 from encore.tables import read_table
 
 MIN_WORDS = 50
@@ -160,8 +160,8 @@ def apply_line_rules(docs: DataFrame, field: LineField, min_share: float = MIN_C
                  pa.array(~failed & (shares >= min_share))],
                 names=["doc_id", *COUNTS, "base_failed", "content_share", "kept"])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
-                           + ", base_failed boolean, content_share double, kept boolean")
+    return map_texts(rows, run, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
+                     + ", base_failed boolean, content_share double, kept boolean")
 
 
 def apply_line_rules_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.words import text_bytes, text_slices
+from encore.llm.words import map_texts, text_bytes, text_slices
 from encore.tables import read_table
 
 STRIDE = 8
@@ -151,7 +151,7 @@ def score_texts(docs: DataFrame, net: Network) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(net.score(batch.column("text")))],
                                              names=["doc_id", "score"])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, score double")
+    return map_texts(rows, run, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, net: Network, threshold: float = THRESHOLD) -> DataFrame:
@@ -159,7 +159,7 @@ def keep_good(docs: DataFrame, net: Network, threshold: float = THRESHOLD) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(net.score(batch.column("text")) >= threshold))
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)
 
 
 def score_quality_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.components import EDGES, connected_components
-from encore.llm.words import find_words, shingle_set, text_slices
+from encore.llm.words import find_words, map_texts, shingle_set, text_slices
 from encore.session import fresh_work_dir
 from encore.tables import read_table
 
@@ -260,9 +260,9 @@ def _links(suspects: DataFrame, groups: DataFrame, words: int, percent: int) ->
     if large.isEmpty():
         return links
     pivots = texts.select(F.col("doc_id").alias("pivot"), F.col("text").alias("pivot_text"))
-    near = settle(large.select("doc_id", "pivot").join(texts, "doc_id").join(pivots, "pivot")
-                  .select("doc_id", "pivot", "text", "pivot_text")
-                  .mapInArrow(_link_to_pivot(words, percent), "doc_id long, pivot long, linked boolean"), "near")
+    pairs = (large.select("doc_id", "pivot").join(texts, "doc_id").join(pivots, "pivot")
+             .select("doc_id", "pivot", "text", "pivot_text"))
+    near = settle(map_texts(pairs, _link_to_pivot(words, percent), "doc_id long, pivot long, linked boolean"), "near")
     known = large.join(near.distinct(), ["doc_id", "pivot"])
     parts = lambda which: F.ceil(F.coalesce(F.sum(F.when(which, F.col("n_shingles"))), F.lit(0)) / half).cast("int")
     split = (known.groupBy("component", "band").agg(parts(F.col("linked")).alias("n_near"), parts(~F.col("linked")).alias("n_far"))
@@ -297,11 +297,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, sample: f
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    members = settle(docs.mapInArrow(_members(words, percent, sample), MEMBER_SCHEMA), "members")
+    members = settle(map_texts(docs, _members(words, percent, sample), MEMBER_SCHEMA), "members")
     classes = members.filter("n_shingles > 0 and doc_id is not null").groupBy("digest", "own", "n_shingles", "prefix",
                                                                               "n_counted").agg(F.min("doc_id").alias("doc_id"))
-    sampled = lambda df: df.filter("doc_id is not null").select("doc_id", "text").mapInArrow(
-        _sampled(words, percent, sample), SAMPLED_SCHEMA)
+    sampled = lambda df: map_texts(df.filter("doc_id is not null").select("doc_id", "text"),
+                                   _sampled(words, percent, sample), SAMPLED_SCHEMA)
     suspects = settle(_suspects(docs, classes, sampled(docs)), "suspects")
     groups = connected_components(_candidate_edges(suspects, sampled(suspects)))
     linked = connected_components(_links(suspects, groups, words, percent))

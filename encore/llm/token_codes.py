@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from encore.llm.words import text_slices
+from encore.llm.words import map_texts, text_slices
 from encore.session import fresh_work_dir
 from encore.tables import read_table
 
@@ -171,9 +171,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     null text is empty. Rows without a doc_id cannot be addressed, so they fail the write.
     """
     key = F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id")).cast("long"))
-    rows = docs.select(key.alias("doc_id"), "text")
-    (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(_segments(tokenizer_file, end_id), SEGMENT_SCHEMA)
+    rows = docs.select(key.alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    (map_texts(rows, _segments(tokenizer_file, end_id), SEGMENT_SCHEMA)
      .write.option("compression", "zstd").parquet(folder))
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.words import distinct_sorted, find_words, mix, text_slices
+from encore.llm.words import distinct_sorted, find_words, map_texts, mix, text_slices
 from encore.tables import read_table
 
 BUCKET_BITS = 18
@@ -157,7 +157,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, threshold: float = THRESHOLD)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(toxic), *map(pa.array, p.T.copy())],
                                              names=["doc_id", "toxic", *names])
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, toxic int, " + ", ".join(f"{n} double" for n in names))
+    return map_texts(rows, run, "doc_id long, toxic int, " + ", ".join(f"{n} double" for n in names))
 
 
 def score_toxicity_job(spark: SparkSession, tables: str) -> DataFrame:

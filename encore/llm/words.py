@@ -7,14 +7,16 @@ different words share one with a probability of about 2^-60.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 18
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _U64 = np.uint64
 _RNG = np.random.default_rng(20240611)
 _BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * _U64(2) + _U64(1)
@@ -46,6 +48,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U64(31))
 
 
+def map_texts(rows: DataFrame, run: Callable, schema) -> DataFrame:
+    """`rows.mapInArrow(run, schema)` for rows that carry whole texts.
+
+    A batch is held several times over by an executor and its Python workers, so a session that
+    does not set the bytes of a batch gets a small bound. It changes no result.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, str(4 << 20))
+    return rows.mapInArrow(run, schema)
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: text i owns words[first[i]:first[i + 1]]."""
