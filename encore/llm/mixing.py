@@ -68,8 +68,8 @@ def plan_mix(docs: DataFrame, folder: str, weights: Mapping[str, Mapping[str, fl
              tokens: Column | None = None) -> DataFrame:
     """Per leaf, its whole passes and where its last pass ends: leaf, passes, cut_at, cut_id.
 
-    The budget is `share` of all tokens of `docs`. `folder` receives a table of ids and token
-    counts, which later steps read instead of the texts.
+    The budget is `share` of all tokens of `docs`. `folder` receives the plan and a
+    table of ids and token counts, which later steps read instead of the texts.
     """
     spark = docs.sparkSession
     counted = docs.select("doc_id", _path(levels).alias("leaf"), *levels,
@@ -98,8 +98,10 @@ def plan_mix(docs: DataFrame, folder: str, weights: Mapping[str, Mapping[str, fl
             .withColumn("begins", F.col("start") + F.coalesce(F.sum("tokens").over(by_place), F.lit(0)))
             .filter(F.col("begins") < F.col("rest"))
             .groupBy("leaf").agg(F.max(F.struct("at", "doc_id")).alias("cut")))
-    return plans.join(cuts, "leaf", "left").select("leaf", "passes", F.col("cut.at").alias("cut_at"),
-                                                   F.col("cut.doc_id").alias("cut_id"))
+    # Written, so that its measured size decides how it is joined to the texts.
+    (plans.join(cuts, "leaf", "left").select("leaf", "passes", F.col("cut.at").alias("cut_at"), F.col("cut.doc_id").alias("cut_id"))
+     .write.parquet(f"{folder}/cuts"))
+    return spark.read.parquet(f"{folder}/cuts")
 
 
 def place(seed: int, passes: str) -> Column:
