@@ -37,7 +37,8 @@ def read_json_export(spark: SparkSession, folder: str, schema: T.StructType, glo
 
 
 def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED_GLOB,
-                          schema: T.StructType = schemas.RAW_PLAYS, fields: Mapping[str, str] | None = None) -> DataFrame:
+                          schema: T.StructType = schemas.RAW_PLAYS, fields: Mapping[str, str] | None = None,
+                          multi_line: bool = True) -> DataFrame:
     """Extended play history: audio and video exports alike.
 
     `fields` maps a column to the export's field where the two are named differently, as the
@@ -45,7 +46,7 @@ def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED
     """
     fields = fields or {}
     in_files = T.StructType([T.StructField(fields.get(f.name, f.name), f.dataType) for f in schema.fields])
-    rows = read_json_export(spark, folder, in_files, glob)
+    rows = read_json_export(spark, folder, in_files, glob, multi_line)
     return rows.toDF(*schema.fieldNames())
 
 

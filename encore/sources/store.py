@@ -1,10 +1,11 @@
 """Stored tables under one root folder, written only by appends.
 
-Raw tables hold distinct rows. A load appends just the rows the table does not hold yet,
-found by an anti join on every column with NULL equal to NULL. Each load writes its rows
-under its own `load_id` partition, and the anti join ignores that partition, so re-running a
-load (after a lost executor or a restarted stream) rewrites the same rows in place instead of
-adding or losing any. A failed write commits no files, so the stored table is unchanged.
+Raw tables hold distinct rows. A load appends just the rows the table does not hold yet. Every
+row is stored with a digest of all its values, and lies in a bucket of its listener, so a load
+reads only the digests of the listeners it brings. Each load writes its rows under its own
+`load_id` partition, and that partition is left out of the comparison, so re-running a load
+(after a lost executor or a restarted stream) rewrites the same rows in place instead of adding
+or losing any. A failed write commits no files, so the stored table is unchanged.
 
 Published tables are written whole into a new version folder; a version log names the
 current one, so readers switch only after the new version was written completely.
@@ -15,9 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,14 @@ from pyspark.sql import types as T
 
 from encore import schemas
 
-LOAD_ID = "load_id"
+LOAD_ID, ROW_KEY, BUCKET = "load_id", "row_key", "bucket"
+# Rows of one listener share a bucket. A stored table keeps its number of buckets for good.
+BUCKETS, OWNER = 64, "username"
+STORED_COLUMNS = [T.StructField(ROW_KEY, T.BinaryType(), True), T.StructField(BUCKET, T.IntegerType(), True),
+                  T.StructField(LOAD_ID, T.StringType(), True)]
+# Times are written to the full microsecond, and NULL values left out.
+KEY_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 VERSION_LOG = T.StructType([T.StructField(n, T.StringType(), True)
                             for n in ("table_name", "version", "path", "published_at")])
 
@@ -48,8 +54,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType, fmt: st
         raise
 
 
-def null_safe_equal(left: DataFrame, right: DataFrame, columns: Sequence[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+def row_key(columns: Sequence[str]) -> F.Column:
+    """SHA-256 digest of a row's named values. NULL differs from empty text, and a column that is
+    NULL does not count, so rows keep their key when the table gets a further column."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*sorted(columns)), KEY_OPTIONS), 256))
 
 
 class Store:
@@ -71,11 +79,16 @@ class Store:
 
     # ---- raw tables ----
     def read_raw(self, table: str, schema: T.StructType, with_load_id: bool = False) -> DataFrame | None:
-        full = T.StructType(schema.fields + [T.StructField(LOAD_ID, T.StringType(), True)])
-        df = read_if_exists(self.spark, self.raw_path(table), full)
+        df = read_if_exists(self.spark, self.raw_path(table), T.StructType(schema.fields + STORED_COLUMNS))
         if df is None:
             return None
-        return df if with_load_id else df.select(*schema.fieldNames())
+        return df.select(*schema.fieldNames(), *([LOAD_ID] if with_load_id else []))
+
+    def stored_keys(self, table: str, rows: DataFrame, load_id: str) -> DataFrame:
+        """Keys of rows that other loads stored in the buckets of `rows`."""
+        buckets = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
+        stored = read_if_exists(self.spark, self.raw_path(table), T.StructType(STORED_COLUMNS))
+        return stored.filter(F.col(BUCKET).isin(buckets) & (F.col(LOAD_ID) != load_id)).select(ROW_KEY)
 
     def merge_raw(self, table: str, new: DataFrame, schema: T.StructType, load_id: str,
                   dedupe_first_load: bool = True) -> tuple[str, DataFrame]:
@@ -88,26 +101,20 @@ class Store:
         cols = schema.fieldNames()
         aligned = new.select(*[(F.col(c) if c in new.columns else F.lit(None)).cast(schema[c].dataType).alias(c)
                                for c in cols])
-        stored = self.read_raw(table, schema, with_load_id=True)
-        if stored is not None or dedupe_first_load:
-            aligned = aligned.dropDuplicates()
-        state = schemas.STATE_CREATE if stored is None else schemas.STATE_UPDATE
-        if stored is not None:
-            aligned = aligned.persist(StorageLevel.MEMORY_AND_DISK)
-            others = stored.filter(F.col(LOAD_ID) != load_id).select(*cols)
-            # Stored rows equal to a new row, found with the new rows as the build side: a small
-            # load is broadcast against a scan of the stored table, which is never shuffled.
-            hits = others.join(aligned, null_safe_equal(others, aligned, cols), "left_semi")
-            unseen = aligned.join(hits, null_safe_equal(aligned, hits, cols), "left_anti")
-        else:
-            unseen = aligned
-        try:
-            (unseen.withColumn(LOAD_ID, F.lit(load_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(LOAD_ID).parquet(self.raw_path(table)))
-        finally:
-            if stored is not None:
-                aligned.unpersist()
+        exists = self.read_raw(table, schema) is not None
+        bucket = F.pmod(F.xxhash64(OWNER if OWNER in cols else ROW_KEY), F.lit(BUCKETS)).cast("int")
+        with_key = lambda df: df.withColumn(ROW_KEY, row_key(cols)).withColumn(BUCKET, bucket)
+        rows = with_key(aligned.dropDuplicates() if exists or dedupe_first_load else aligned)
+        if exists:
+            loaded = with_key(aligned)
+            # The load's keys are the build side: a small load is broadcast against a scan of the
+            # stored keys, which are then never shuffled.
+            hits = self.stored_keys(table, loaded, load_id).join(loaded.select(ROW_KEY), ROW_KEY, "left_semi")
+            rows = rows.join(hits, ROW_KEY, "left_anti")
+        (rows.withColumn(LOAD_ID, F.lit(load_id)).hint("rebalance", BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET, LOAD_ID).parquet(self.raw_path(table)))
+        state = schemas.STATE_UPDATE if exists else schemas.STATE_CREATE
         appended = self.read_raw(table, schema, with_load_id=True).filter(F.col(LOAD_ID) == load_id).select(*cols)
         return state, appended
 
