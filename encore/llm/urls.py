@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm import url_words
 from encore.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -43,16 +44,25 @@ def site_rule(verdict: str, site: str) -> Rule:
     return Rule(r"^(?:[^/]*\.)?" + re.escape(host + slash + path), verdict, tuple(whole), site)
 
 
-def word_rule(verdict: str, word: str) -> Rule:
-    """A rule for urls with `word` as a token of their host or path."""
-    return Rule(rf"(?i)(?:^|[^0-9a-z]){re.escape(word)}(?:[^0-9a-z]|$)", verdict, (word,))
+def word_rule(verdict: str, words: str, host_only: bool = False, unless: Sequence[str] = ()) -> Rule:
+    """A rule for urls with `words` as tokens in a row, of their host or path or of the host only.
+
+    It leaves hosts alone that have one of the tokens in `unless`.
+    """
+    tokens = words.split()
+    others = rf"(?!(?:[^/]*[^0-9a-z/])?(?:{'|'.join(map(re.escape, unless))})(?:[^0-9a-z]|$))" if unless else ""
+    before = "(?:[^/]*[^0-9a-z/])?" if host_only else "(?s:.*[^0-9a-z])?"
+    return Rule("(?i)^" + others + before + "[^0-9a-z/]+".join(map(re.escape, tokens)) + "(?:[^0-9a-z]|$)", verdict,
+                tuple(tokens))
 
 
-# Words of gambling, adult and pharmacy spam that block a url no site rule decides.
-SPAM_WORDS = ("casino", "escort", "jackpot", "porn", "sex", "viagra", "xxx")
+# Words of gambling, adult, pharmacy, ad tracking and spam sites block a url no site rule decides.
+WORD_RULES = tuple(word_rule("block", w) for w in dict.fromkeys(url_words.ANYWHERE)) + tuple(
+    word_rule("block", w, host_only=True, unless=url_words.HARMLESS_BESIDE.get(w, ()))
+    for w in dict.fromkeys(url_words.IN_HOST))
 SITE_RULES = (site_rule("allow", "com/"), site_rule("block", "example.com/en/"),
               site_rule("allow", "www.example.com/en/"), site_rule("block", "net/es/"), site_rule("block", "net/fr/"))
-DEFAULT_RULES = SITE_RULES + tuple(word_rule("block", w) for w in SPAM_WORDS)
+DEFAULT_RULES = SITE_RULES + WORD_RULES
 
 
 def url_host(url: Column) -> Column:
@@ -72,7 +82,7 @@ def url_tokens(address: Column) -> Column:
 def literal_counts(addresses: DataFrame, rules: Sequence[Rule]) -> dict[str, int]:
     """How many addresses hold each literal token of the rules; one number per literal comes back."""
     literals = sorted({t.lower() for r in rules for t in r.literals})
-    found = F.explode(F.array_intersect(url_tokens(F.col("address")), F.array(*map(F.lit, literals))))
+    found = F.explode(F.filter(url_tokens(F.col("address")), lambda t: t.isin(literals)))
     counted = addresses.select(found.alias("token")).groupBy("token").count().collect() if literals else []
     return {t: 0 for t in literals} | {r["token"]: r["count"] for r in counted}
 

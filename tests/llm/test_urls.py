@@ -34,10 +34,29 @@ def test_longest_site_rule_wins_and_words_decide_the_rest(spark):
         host, path, best = expected(URLS[r["page_id"]])
         assert (r["host"], r["path"]) == (host, path)
         assert r["rule"] == (best[0] if best else None), URLS[r["page_id"]]
-        spam = not best and re.search(r"(?i)(^|[^0-9a-z])(casino|viagra)([^0-9a-z]|$)", host + path)
+        spam = not best and re.search(r"(?i)(^|[^0-9a-z])(casinos?|viagra)([^0-9a-z]|$)", host + path)
         assert r["verdict"] == (best[1] if best else "block" if spam else "allow"), URLS[r["page_id"]]
 
 
+# Invented addresses.
+SPAM = ["adult-x.example.net/en/1", "www.adults.example.org", "nude-pics.example.org", "a.org/adult-videos/3",
+        "sports-betting.example.org", "m.free-bets.example.org", "a.org/Free_Bets", "freebets.example.org",
+        "a.org/x/online-casinos.html", "jackpots.example.org", "www.cheap-pills.example.org", "a.org/canadian-pharmacy",
+        "onlinepharmacy.example.org", "a.org/cialis", "ads-track.example.org/en", "ads.example.org", "adtracker.example.org",
+        "click-tracking.example.org", "spam-farm.example.org", "spammers.example.org", "link-farm.example.org"]
+FINE = ["a.org/young-adult-books", "adult-education.example.org/a", "adult.learning.example.org", "anti-spam.example.org",
+        "gamblers-anonymous.example.org", "a.org/sports-betting-law", "a.org/generic-drugs",
+        "a.org/how-to-stop-spam", "a.org/you-bet", "essex.example.org", "alphabet.example.org", "pharmacy.example.org",
+        "track.example.org", "tracking.example.org/parcel", "a.org/ads", "farm.example.org", "a.org/cheap/pills-of-wisdom",
+        "roads.example.org", "a.org/x?casino"]
+
+
+def test_words_of_spam_sites_block_their_forms_and_spare_other_uses(spark):
+    df = spark.createDataFrame([(u, f"https://{u}") for u in SPAM + FINE], "page_id string, url string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(df).collect()}
+    assert got == dict.fromkeys(SPAM, "block") | dict.fromkeys(FINE, "allow")
+
+
 def test_rules_are_filed_under_their_rarest_literal():
     rule = urls.site_rule("block", "example.com/en/ab")
     assert rule.literals == ("example", "com", "en")  # ab may go on in a url, so it is no whole token
