@@ -246,7 +246,8 @@ def _links(suspects: DataFrame, groups: DataFrame, words: int, percent: int) ->
     sets = suspects.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
     big = (sets.groupBy("component").agg(F.sum("n_shingles").alias("size")).filter(F.col("size") > half)
            .select("component", F.lit(True).alias("big")))
-    band = F.floor(F.log("n_shingles") / (-0.999 * math.log(percent / 100)))
+    # Slightly wider than linked sizes can differ, so that rounding never puts two bands between them.
+    band = F.floor(F.log("n_shingles") / (-1.001 * math.log(percent / 100)))
     sets = sets.join(big, "component", "left").select("doc_id", "n_shingles", "component", F.explode(
         F.when(F.col("big"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))).alias("band"))
     sizes = sets.groupBy("component", "band").agg(F.sum("n_shingles").alias("size"), F.min("doc_id").alias("pivot"))

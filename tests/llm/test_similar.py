@@ -69,6 +69,14 @@ def test_groups_equal_brute_force(spark, monkeypatch, size, percent, block):
     assert groups_of(spark, rows, words=size, percent=percent) == brute_groups(rows, size, percent)
 
 
+@pytest.mark.parametrize("few,many,percent", [(2979, 3310, 90), (2446, 3057, 80)])
+def test_large_groups_link_sets_whose_sizes_differ_most(spark, monkeypatch, few, many, percent):
+    monkeypatch.setattr(similar, "BLOCK_SHINGLES", 1000)
+    text = [f"w{i}" for i in range(many + 2)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:few + 2]))]
+    assert groups_of(spark, rows, words=3, percent=percent) == {1: (many, 1), 2: (few, 1)}
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_tree_links_what_all_pairs_link(seed):
     rows = [(d, t) for d, t in corpus(seed, 40, 30) if shingles(t, 3)]
