@@ -35,16 +35,33 @@ _LETTER[65:91] = np.arange(97, 123)
 _LETTER[128:] = np.arange(128, 256)
 
 
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Bytes of letters with A-Z as a-z; 0 for all else, signs such as «, ¡ and “ included."""
+    letters = _LETTER[data]
+    latin = np.flatnonzero(data[:-1] == 0xC2)  # U+0080 to U+00BF
+    general = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] & 0xFE == 0x80))  # U+2000 to U+207F
+    for signs, width in ((latin, 2), (general, 3)):
+        for k in range(width):
+            letters[signs + k] = 0
+    return letters
+
+
 def features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Distinct buckets of each text's word beginnings; null texts are empty and have none."""
+    """Distinct buckets of each text's word beginnings; null texts are empty and have none.
+
+    A word begins at its first letter, so quotes, brackets and asterisks around it do not count.
+    """
     for lo, hi in text_slices(texts):
         found = find_words(texts.slice(lo, hi - lo))
-        data = np.append(found.data, np.zeros(max(BEGINNINGS), np.uint8))
+        letters = np.append(_letters(found.data), np.zeros(max(BEGINNINGS) + 1, np.uint8))
+        places = np.append(np.flatnonzero(letters), len(found.data))
+        starts = places[np.searchsorted(places, found.starts)]
+        starts = np.where(starts < found.ends, starts, found.starts)
         code = np.zeros(len(found.starts), np.uint64)
         inside = np.ones(len(found.starts), bool)
         buckets = []
         for k in range(max(BEGINNINGS)):
-            letter = _LETTER[data[found.starts + k]]
+            letter = letters[starts + k]
             inside &= letter > 0
             code = code * np.uint64(256) + np.where(inside, letter, 0).astype(np.uint64)
             if k + 1 in BEGINNINGS:

@@ -74,6 +74,14 @@ def test_toxicity_chain_finds_abuse_and_leaves_clean_texts(spark, tables):
     assert toxicity.score_toxicity(df.limit(0), chain).count() == 0
 
 
+def test_words_begin_at_their_first_letter():
+    plain, *marked = toxicity.features(pa.array([
+        "grumbler", '"grumbler"', "(Grumbler)", "**grumbler**", "«grumbler»", "¡grumbler!", "“grumbler”", "1.grumbler"]))
+    assert all(f.tolist() == plain.tolist() for f in marked)
+    empty, short, signs, accent, other = toxicity.features(pa.array([None, "été", '"" “”', "élan", "lan"]))
+    assert not len(empty) and len(short) and len(signs) and accent.tolist() != other.tolist()
+
+
 def brute_counts(text):
     text = text or ""
     words = WORD.findall(text)
