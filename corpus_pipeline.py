@@ -21,10 +21,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality.keep_good(docs, quality.fit_on_labels(docs, read_table(spark, sf_dir, "labels")))
 
 
+def keep_one_row_per_id(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Of rows that repeat a doc_id the smallest, column by column; every other row as it is."""
+    folder = fresh_work_dir(spark, "repeated")
+    docs.groupBy("doc_id").count().filter("count > 1").select("doc_id").write.parquet(f"{folder}/ids")
+    repeated = spark.read.parquet(f"{folder}/ids")
+    if repeated.isEmpty():
+        return docs
+    smallest = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(smallest.select("row.*"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group that shares four fifths of its five-word shingles."""
-    groups = similar.similar_groups(docs, words=5, percent=80, sample=0.3)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """The first document of each group that shares four fifths of its five-word shingles.
+
+    Rows that repeat a doc_id are one document, and one of them stands for it. Rows without a
+    doc_id are in no group and all stay.
+    """
+    named = keep_one_row_per_id(spark, docs.filter("doc_id is not null"))
+    groups = similar.similar_groups(named, words=5, percent=80, sample=0.3)
+    first = named.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return first.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
