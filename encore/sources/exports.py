@@ -36,6 +36,12 @@ def read_json_export(spark: SparkSession, folder: str, schema: T.StructType, glo
     return reader.json(folder)
 
 
+def fields_in_files(schema: T.StructType, fields: Mapping[str, str] | None = None) -> T.StructType:
+    """`schema` under the names that files use; `fields` maps a column to its field."""
+    fields = fields or {}
+    return T.StructType([T.StructField(fields.get(f.name, f.name), f.dataType) for f in schema.fields])
+
+
 def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED_GLOB,
                           schema: T.StructType = schemas.RAW_PLAYS, fields: Mapping[str, str] | None = None,
                           multi_line: bool = True) -> DataFrame:
@@ -44,9 +50,7 @@ def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED
     `fields` maps a column to the export's field where the two are named differently, as the
     identifier fields of many services are. A `schema` with more columns keeps further fields.
     """
-    fields = fields or {}
-    in_files = T.StructType([T.StructField(fields.get(f.name, f.name), f.dataType) for f in schema.fields])
-    rows = read_json_export(spark, folder, in_files, glob, multi_line)
+    rows = read_json_export(spark, folder, fields_in_files(schema, fields), glob, multi_line)
     return rows.toDF(*schema.fieldNames())
 
 

@@ -10,7 +10,7 @@ There is no watermark: exports can be years late, and every play is merged whate
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from encore import schemas
 from encore.plans.ingest import LIBRARY_TABLES
+from encore.sources.exports import fields_in_files
 from encore.sources.store import Store
 
 BatchHook = Callable[[DataFrame, str], None]
@@ -25,9 +26,13 @@ BatchHook = Callable[[DataFrame, str], None]
 
 def file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: str = "json",
                 glob: str | None = None, max_files_per_trigger: int | None = None,
-                archive_dir: str | None = None, multi_line: bool = False) -> DataFrame:
-    """Files dropped into `landing`, each consumed once; consumed files move to `archive_dir`."""
-    reader = spark.readStream.schema(schema).format(fmt)
+                archive_dir: str | None = None, multi_line: bool = False,
+                fields: Mapping[str, str] | None = None) -> DataFrame:
+    """Files dropped into `landing`, each consumed once; consumed files move to `archive_dir`.
+
+    `fields` maps a column to the files' field where the two are named differently.
+    """
+    reader = spark.readStream.schema(fields_in_files(schema, fields)).format(fmt)
     if fmt == "json":
         reader = reader.option("multiLine", multi_line).option("mode", "FAILFAST")
     if glob:
@@ -36,7 +41,7 @@ def file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: st
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return reader.load(landing)
+    return reader.load(landing).toDF(*schema.fieldNames())
 
 
 def batch_load_id(checkpoint: str, batch_id: int) -> str:

@@ -55,6 +55,19 @@ def test_incremental_ingest_is_exact_across_batches_and_restarts(spark):
     assert store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS).count() == expected.count()
 
 
+def test_stream_stores_fields_that_files_name_differently(spark):
+    work = fresh_work_dir(spark, "test-stream-fields")
+    store = Store(spark, f"{work}/store")
+    rows = plays_df(spark, _rows()).withColumn("track_uri", F.lit("t:1")).withColumn("episode_uri", F.lit("e:1"))
+    _drop(rows.withColumnsRenamed({"track_uri": "service_track_uri", "episode_uri": "service_episode_uri"}),
+          f"{work}/landing", 2)
+    stream = ingest.file_stream(spark, f"{work}/landing", schemas.RAW_PLAYS, fields={
+        "track_uri": "service_track_uri", "episode_uri": "service_episode_uri"})
+    ingest.start_incremental_ingest(stream, store, f"{work}/checkpoint").awaitTermination()
+    stored = store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS)
+    assert stored.exceptAll(rows).isEmpty() and rows.distinct().exceptAll(stored).isEmpty()
+
+
 def test_replayed_batch_rewrites_its_own_rows(spark):
     store = Store(spark, fresh_work_dir(spark, "test-replay"))
     rows = plays_df(spark, _rows())
