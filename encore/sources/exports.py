@@ -42,16 +42,29 @@ def fields_in_files(schema: T.StructType, fields: Mapping[str, str] | None = Non
     return T.StructType([T.StructField(fields.get(f.name, f.name), f.dataType) for f in schema.fields])
 
 
+def undeclared_fields(spark: SparkSession, folder: str, declared: T.StructType, glob: str | None,
+                      multi_line: bool) -> list[T.StructField]:
+    """Fields of the files that `declared` lacks; a field that is NULL throughout has no type and is left out."""
+    reader = spark.read.option("multiLine", multi_line).option("encoding", "UTF-8").option("dropFieldIfAllNull", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return [f for f in reader.json(folder).schema.fields if f.name not in declared.names and f.name != "_corrupt_record"]
+
+
 def read_extended_history(spark: SparkSession, folder: str, glob: str = EXTENDED_GLOB,
                           schema: T.StructType = schemas.RAW_PLAYS, fields: Mapping[str, str] | None = None,
-                          multi_line: bool = True) -> DataFrame:
+                          multi_line: bool = True, keep_undeclared: bool = False) -> DataFrame:
     """Extended play history: audio and video exports alike.
 
     `fields` maps a column to the export's field where the two are named differently, as the
     identifier fields of many services are. A `schema` with more columns keeps further fields.
+    With `keep_undeclared` all other fields are kept too; the files are read once more to find
+    their names and types.
     """
-    rows = read_json_export(spark, folder, fields_in_files(schema, fields), glob, multi_line)
-    return rows.toDF(*schema.fieldNames())
+    declared = fields_in_files(schema, fields)
+    found = undeclared_fields(spark, folder, declared, glob, multi_line) if keep_undeclared else []
+    rows = read_json_export(spark, folder, T.StructType(declared.fields + found), glob, multi_line)
+    return rows.toDF(*schema.fieldNames(), *[f.name for f in found])
 
 
 def read_basic_history(spark: SparkSession, folder: str, glob: str = BASIC_GLOB) -> DataFrame:

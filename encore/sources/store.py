@@ -1,11 +1,15 @@
-"""Stored tables under one root folder, written only by appends.
+"""Stored tables under one root folder, changed only by whole steps.
 
-Raw tables hold distinct rows. A load appends just the rows the table does not hold yet. Every
-row is stored with a digest of all its values, and lies in a bucket of its listener, so a load
-reads only the digests of the listeners it brings. Each load writes its rows under its own
-`load_id` partition, and that partition is left out of the comparison, so re-running a load
-(after a lost executor or a restarted stream) rewrites the same rows in place instead of adding
-or losing any. A failed write commits no files, so the stored table is unchanged.
+A raw table holds distinct rows in parts. Every load writes the rows that the table lacks as a part
+of its own, and a compaction writes many small parts again as one. A part counts once the table's
+log names it, and the log grows by one small file at a time, so readers see the table before or
+after a step, never in between, and a failed step leaves it as it was. One job at a time may change
+a table; any number may read it.
+
+Every row is stored with a digest of all its values and with a hash of its listener, its place.
+Rows lie in order of their places, so a load reads only the digests near its own listeners. A load
+that is run again, after a lost executor or a restarted stream, finds itself in the log and changes
+nothing.
 
 Published tables are written whole into a new version folder; a version log names the
 current one, so readers switch only after the new version was written completely.
@@ -14,8 +18,10 @@ current one, so readers switch only after the new version was written completely
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,15 +29,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore import schemas
+from encore.session import fresh_work_dir
 
-LOAD_ID, ROW_KEY, BUCKET = "load_id", "row_key", "bucket"
-# Rows of one listener share a bucket. A stored table keeps its number of buckets for good.
-BUCKETS, OWNER = 64, "username"
-STORED_COLUMNS = [T.StructField(ROW_KEY, T.BinaryType(), True), T.StructField(BUCKET, T.IntegerType(), True),
+LOAD_ID, ROW_KEY, PLACE = "load_id", "row_key", "place"
+OWNER = "username"
+STORED_COLUMNS = [T.StructField(ROW_KEY, T.BinaryType(), True), T.StructField(PLACE, T.LongType(), True),
                   T.StructField(LOAD_ID, T.StringType(), True)]
+# A load's listeners are looked up by stretches of places, of which there are 2 to the power of this.
+STRETCH_BITS = 10
 # Times are written to the full microsecond, and NULL values left out.
 KEY_OPTIONS = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# One row per load or compaction: the part it wrote, the parts this one replaces, and the columns
+# that no earlier step had.
+TABLE_LOG = "load_id string, at string, path string, n_row long, replaces array<string>, new_columns string"
 VERSION_LOG = T.StructType([T.StructField(n, T.StringType(), True)
                             for n in ("table_name", "version", "path", "published_at")])
 
@@ -60,12 +71,53 @@ def row_key(columns: Sequence[str]) -> F.Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*sorted(columns)), KEY_OPTIONS), 256))
 
 
+@dataclass(frozen=True)
+class Step:
+    """One entry of a raw table's log."""
+
+    load_id: str
+    at: str
+    path: str
+    n_row: int
+    replaces: list[str]
+    new_columns: str
+
+    @property
+    def fields(self) -> list[T.StructField]:
+        return T.StructType.fromJson(json.loads(self.new_columns)).fields
+
+
+def current_parts(log: Sequence[Step]) -> list[Step]:
+    replaced = {path for step in log for path in step.replaces}
+    return [step for step in log if step.path not in replaced]
+
+
+def stored_fields(log: Sequence[Step]) -> list[T.StructField]:
+    return [field for step in log for field in step.fields]
+
+
+def columns_to_store(new: DataFrame, schema: T.StructType, known: Sequence[T.StructField]) -> list[T.StructField]:
+    """The columns of `schema`, then those that only `new` has.
+
+    An undeclared column that is stored as text is text again. Any other change of a stored type
+    fails, as values could be lost.
+    """
+    types = {f.name: f.dataType for f in known}
+    extra = [f for f in new.schema.fields if f.name not in schema.names]
+    extra = [T.StructField(f.name, T.StringType() if types.get(f.name) == T.StringType() else f.dataType) for f in extra]
+    for field in schema.fields + extra:
+        if types.get(field.name, field.dataType) != field.dataType or field.name in (LOAD_ID, ROW_KEY, PLACE):
+            raise ValueError(f"column {field.name} cannot be stored as {field.dataType.simpleString()}")
+    return schema.fields + extra
+
+
 class Store:
     """Raw tables, master tables and the load history under `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     # ---- paths ----
     def raw_path(self, table: str) -> str:
@@ -78,49 +130,126 @@ class Store:
         return f"{self.root}/master/_versions"
 
     # ---- raw tables ----
-    def read_raw(self, table: str, schema: T.StructType, with_load_id: bool = False) -> DataFrame | None:
-        df = read_if_exists(self.spark, self.raw_path(table), T.StructType(schema.fields + STORED_COLUMNS))
-        if df is None:
+    def log(self, table: str) -> list[Step]:
+        """All loads and compactions of a raw table, oldest first; empty if there is no such table."""
+        log = read_if_exists(self.spark, f"{self.raw_path(table)}/log", T.StructType.fromDDL(TABLE_LOG))
+        return [] if log is None else [Step(**r.asDict()) for r in log.orderBy("at").collect()]
+
+    def _read_parts(self, parts: Sequence[Step], columns: Sequence[T.StructField]) -> DataFrame:
+        schema = T.StructType(list(columns) + STORED_COLUMNS)
+        return self.spark.read.schema(schema).parquet(*[p.path for p in parts]) if parts else self.spark.createDataFrame([], schema)
+
+    def read_raw(self, table: str, schema: T.StructType | None = None, with_load_id: bool = False) -> DataFrame | None:
+        """Rows of a raw table: the columns of `schema`, or all that any load brought."""
+        log = self.log(table)
+        if not log:
             return None
-        return df.select(*schema.fieldNames(), *([LOAD_ID] if with_load_id else []))
-
-    def stored_keys(self, table: str, rows: DataFrame, load_id: str) -> DataFrame:
-        """Keys of rows that other loads stored in the buckets of `rows`."""
-        buckets = [r[BUCKET] for r in rows.select(BUCKET).distinct().collect()]
-        stored = read_if_exists(self.spark, self.raw_path(table), T.StructType(STORED_COLUMNS))
-        return stored.filter(F.col(BUCKET).isin(buckets) & (F.col(LOAD_ID) != load_id)).select(ROW_KEY)
+        fields = schema.fields if schema else stored_fields(log)
+        return self._read_parts(current_parts(log), fields).select(*[f.name for f in fields], *([LOAD_ID] if with_load_id else []))
+
+    def stored_keys(self, log: Sequence[Step], rows: DataFrame) -> DataFrame:
+        """Keys of stored rows whose places are near those of `rows`."""
+        near = [r[0] for r in rows.select(F.expr(f"shiftright({PLACE}, {64 - STRETCH_BITS})").alias("s")).distinct().orderBy("s").collect()]
+        runs: list[list[int]] = []
+        for stretch in near:
+            if runs and runs[-1][1] == stretch - 1:
+                runs[-1][1] = stretch
+            else:
+                runs.append([stretch, stretch])
+        wanted = F.lit(False)
+        for first, last in runs:
+            wanted |= F.col(PLACE).between(first << 64 - STRETCH_BITS, (last + 1 << 64 - STRETCH_BITS) - 1)
+        return self._read_parts(current_parts(log), []).filter(wanted).select(ROW_KEY)
+
+    def _commit(self, table: str, load_id: str, path: str, replaces: Sequence[str], new_columns: Sequence[T.StructField]) -> None:
+        n_row = self.spark.read.schema(T.StructType(STORED_COLUMNS)).parquet(path).count()
+        step = (load_id, local_now_iso(), path, n_row, list(replaces), T.StructType(list(new_columns)).json())
+        self.spark.createDataFrame([step], TABLE_LOG).coalesce(1).write.mode("append").parquet(f"{self.raw_path(table)}/log")
+
+    def _new_part(self, table: str) -> str:
+        path = f"{self.raw_path(table)}/parts/{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
 
     def merge_raw(self, table: str, new: DataFrame, schema: T.StructType, load_id: str,
                   dedupe_first_load: bool = True) -> tuple[str, DataFrame]:
-        """Append the distinct rows of `new` that the table lacks; returns (state, appended rows).
+        """Add the distinct rows of `new` that the table lacks; returns (state, added rows).
 
-        `new` is matched to the schema by column name; a missing column is NULL. With
+        `new` is matched to the schema by column name; a missing column is NULL. Columns beyond the
+        schema are stored too, and rows without them have NULL there. With
         `dedupe_first_load=False` the load that creates the table stores its rows as they come,
         repeats included; later loads add distinct unseen rows only.
         """
-        cols = schema.fieldNames()
-        aligned = new.select(*[(F.col(c) if c in new.columns else F.lit(None)).cast(schema[c].dataType).alias(c)
-                               for c in cols])
-        exists = self.read_raw(table, schema) is not None
-        bucket = F.pmod(F.xxhash64(OWNER if OWNER in cols else ROW_KEY), F.lit(BUCKETS)).cast("int")
-        with_key = lambda df: df.withColumn(ROW_KEY, row_key(cols)).withColumn(BUCKET, bucket)
-        rows = with_key(aligned.dropDuplicates() if exists or dedupe_first_load else aligned)
-        if exists:
-            loaded = with_key(aligned)
-            # The load's keys are the build side: a small load is broadcast against a scan of the
-            # stored keys, which are then never shuffled.
-            hits = self.stored_keys(table, loaded, load_id).join(loaded.select(ROW_KEY), ROW_KEY, "left_semi")
-            rows = rows.join(hits, ROW_KEY, "left_anti")
-        (rows.withColumn(LOAD_ID, F.lit(load_id)).hint("rebalance", BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, LOAD_ID).parquet(self.raw_path(table)))
-        state = schemas.STATE_UPDATE if exists else schemas.STATE_CREATE
-        appended = self.read_raw(table, schema, with_load_id=True).filter(F.col(LOAD_ID) == load_id).select(*cols)
-        return state, appended
+        log = self.log(table)
+        if load_id not in {s.load_id for s in log}:
+            known = stored_fields(log)
+            fields = columns_to_store(new, schema, known)
+            place = F.xxhash64(OWNER if OWNER in schema.names else ROW_KEY)
+            rows = new.select(*[(F.col(f"`{f.name}`") if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                                for f in fields])
+            rows = rows.withColumn(ROW_KEY, row_key([f.name for f in fields])).withColumn(PLACE, place)
+            if log or dedupe_first_load:
+                rows = rows.dropDuplicates([ROW_KEY])
+            if log:
+                # The load is read and keyed once. Its keys are the build side: those of a small load
+                # are broadcast to the scan of stored keys, which are then never shuffled.
+                loaded = fresh_work_dir(self.spark, "load")
+                rows.write.parquet(loaded)
+                rows = self.spark.read.schema(T.StructType(fields + STORED_COLUMNS[:2])).parquet(loaded)
+                hits = self.stored_keys(log, rows).join(rows.select(ROW_KEY), ROW_KEY, "left_semi")
+                rows = rows.join(hits, ROW_KEY, "left_anti")
+            path = self._new_part(table)
+            (rows.withColumn(LOAD_ID, F.lit(load_id)).hint("rebalance").sortWithinPartitions(PLACE)
+             .select(*[f.name for f in fields + STORED_COLUMNS]).write.parquet(path))
+            self._commit(table, load_id, path, [], [f for f in fields if f.name not in {k.name for k in known}])
+        added = self.read_raw(table, None, with_load_id=True).filter(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        return schemas.STATE_UPDATE if log else schemas.STATE_CREATE, added
+
+    def compact(self, table: str) -> bool:
+        """Write small parts of a raw table again as one; returns whether there was anything to do.
+
+        Parts are merged from the smallest on while the next is at most twice as large as all
+        before it. So large parts are rewritten rarely, and the number of parts grows with the
+        logarithm of the table's size, whatever the number of loads. No row changes.
+        """
+        log = self.log(table)
+        merged, n_row = [], 0
+        for part in sorted(current_parts(log), key=lambda p: p.n_row):
+            if merged and part.n_row > 2 * n_row:
+                break
+            merged.append(part)
+            n_row += part.n_row
+        if len(merged) < 2:
+            return False
+        path = self._new_part(table)
+        (self._read_parts(merged, stored_fields(log)).repartitionByRange(PLACE, ROW_KEY).sortWithinPartitions(PLACE)
+         .write.parquet(path))
+        self._commit(table, new_load_id("compaction"), path, [p.path for p in merged], [])
+        return True
+
+    def remove_replaced(self, table: str) -> list[str]:
+        """Delete parts that a compaction replaced, as far as this store object wrote them itself.
+
+        Call it when no reader is still at work on the table as it was. Returns the replaced parts
+        that other runs wrote; they are left for the storage's own expiry rules.
+        """
+        replaced = {path for step in self.log(table) for path in step.replaces}
+        for path in replaced & self._made:
+            place = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(place, True)
+        left = replaced - self._made
+        self._made -= replaced
+        return sorted(left)
+
+    def undeclared_fields(self, table: str, schema: T.StructType) -> DataFrame:
+        """Columns of a raw table that `schema` does not declare: column_name, data_type, and the load that brought each."""
+        rows = [(f.name, f.dataType.simpleString(), s.load_id) for s in self.log(table) for f in s.fields if f.name not in schema.names]
+        return self.spark.createDataFrame(rows, "column_name string, data_type string, load_id string")
 
     def shape(self, table: str, schema: T.StructType) -> tuple[int, int]:
-        df = self.read_raw(table, schema)
-        return (0 if df is None else df.count()), len(schema.fields)
+        """Rows and columns of a raw table."""
+        log = self.log(table)
+        return sum(p.n_row for p in current_parts(log)), len(stored_fields(log) or schema.fields)
 
     # ---- load history ----
     def record(self, load_id: str, table: str, status: str, state: str, n_row: int | None = None,

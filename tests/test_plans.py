@@ -8,7 +8,7 @@ from builders import play, plays_df
 from encore import schemas
 from encore.plans import charts, churn, listening, normalize, quality, skips, streaks
 from encore.session import fresh_work_dir
-from encore.sources.store import BUCKET, Store
+from encore.sources.store import Store
 
 JOBS = [
     skips.skip_rate_job, skips.skip_rate_enriched_job, churn.churn_artist_job, churn.churn_tracks_job,
@@ -57,9 +57,8 @@ def test_a_load_reads_only_keys_of_its_own_listeners(spark):
     store = Store(spark, fresh_work_dir(spark, "test-merge-plan"))
     rows = plays_df(spark, [play("2024-01-01T00:00:00Z", username=f"u{i}") for i in range(200)])
     store.merge_raw(schemas.EXTENDED_TABLE, rows, schemas.RAW_PLAYS, "first")
-    stored = spark.read.parquet(store.raw_path(schemas.EXTENDED_TABLE))
-    bucket = stored.filter("username = 'u7'").select(BUCKET)
-    keys = store.stored_keys(schemas.EXTENDED_TABLE, bucket, "second")
-    assert keys.count() == stored.join(bucket, BUCKET).count() < 20
+    stored = spark.read.parquet(store.log(schemas.EXTENDED_TABLE)[0].path)
+    keys = store.stored_keys(store.log(schemas.EXTENDED_TABLE), stored.filter("username = 'u7'"))
+    assert 0 < keys.count() < 5
     plan = _plan(keys)
-    assert "ReadSchema: struct<row_key:binary>" in plan and "bucket" in plan.split("PartitionFilters: ")[1].split("\n")[0]
+    assert "ReadSchema: struct<row_key:binary,place:bigint>" in plan and "GreaterThanOrEqual(place," in plan
