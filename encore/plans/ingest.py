@@ -41,7 +41,8 @@ def load_table(store: Store, table: str, rows: DataFrame | None, schema: T.Struc
     try:
         state, _ = store.merge_raw(table, rows, schema, load_id, dedupe_first_load=dedupe_first_load)
     except Exception as e:
-        store.record(load_id, table, schemas.STATUS_FAILED, schemas.STATE_NO_SOURCE, message=str(e))
+        state = schemas.STATE_UPDATE if store.log(table) else schemas.STATE_CREATE
+        store.record(load_id, table, schemas.STATUS_FAILED, state, message=str(e))
         raise
     n_row, n_col = store.shape(table, schema)
     return store.record(load_id, table, schemas.STATUS_SUCCESS, state, n_row=n_row, n_col=n_col)

@@ -42,7 +42,11 @@ def refresh_table(store: Store, table: str, plays: DataFrame, contracts: DataFra
     state = schemas.STATE_CREATE if stored is None else schemas.STATE_UPDATE
     df = DERIVED[table](plays)
     if table == schemas.EXTENDED_TABLE:
-        df = quality.conform_to_contract(df, contracts)
+        try:
+            df = quality.conform_to_contract(df, contracts)
+        except ValueError as e:
+            store.record(load_id, table, schemas.STATUS_FAILED, state, message=str(e))
+            return
     declared = {d.name: d.spark_type for d in C.declared_columns(contracts, table)}
     wrong = changed_types(df, declared) if declared else []
     if stored is not None:

@@ -1,15 +1,15 @@
 """Structured Streaming ingest: dropped export files merged into the store batch by batch.
 
 Every micro-batch is merged with `Store.merge_raw` under a load id derived from the stream
-and the batch id. A batch that is run again after a failure or restart rewrites its own
-partition with the same rows, and the anti join against the other loads keeps rows that were
-stored earlier from being added twice, so the stored table is exact for any batch split.
+and the batch id. A batch that is run again after a failure or restart finds its rows stored, and
+rows that were stored earlier are not added twice, so the stored table is exact for any batch split.
 There is no watermark: exports can be years late, and every play is merged whatever its age.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,19 @@ def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     return writer.start()
 
 
+def consume_landing(spark: SparkSession, landing: str, start: Callable[[], StreamingQuery]) -> None:
+    """Run a stream over all files of `landing`, then have it archive the last of them too.
+
+    `start` starts an available-now stream over `landing` whose files are archived. Spark moves a
+    batch's files away when the next batch begins, so the last batch needs one more: an empty file is
+    added and the stream runs again. Only that file stays, until the next run.
+    """
+    start().awaitTermination()
+    last = spark._jvm.org.apache.hadoop.fs.Path(landing, f"closing-{uuid.uuid4().hex}.json")
+    last.getFileSystem(spark._jsc.hadoopConfiguration()).create(last).close()
+    start().awaitTermination()
+
+
 def start_incremental_ingest(stream: DataFrame, store: Store, checkpoint: str,
                              table: str = schemas.EXTENDED_TABLE, schema: T.StructType = schemas.RAW_PLAYS,
                              on_batch: BatchHook | None = None, available_now: bool = True) -> StreamingQuery:
@@ -64,6 +77,8 @@ def start_incremental_ingest(stream: DataFrame, store: Store, checkpoint: str,
     `on_batch` receives the rows the batch added (and its load id), for incremental results.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         load_id = batch_load_id(checkpoint, batch_id)
         state, appended = store.merge_raw(table, batch, schema, load_id)
         n_row, n_col = store.shape(table, schema)
@@ -77,6 +92,8 @@ def start_library_ingest(stream: DataFrame, store: Store, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Merge the entries of each micro-batch of library documents into the three library tables."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         load_id = batch_load_id(checkpoint, batch_id)
         docs = batch.persist()
         try:

@@ -36,7 +36,9 @@ def test_incremental_ingest_is_exact_across_batches_and_restarts(spark):
     def run():
         stream = ingest.file_stream(spark, landing, schemas.RAW_PLAYS, max_files_per_trigger=1,
                                     archive_dir=f"{work}/archive")
-        ingest.start_incremental_ingest(stream, store, f"{work}/checkpoint").awaitTermination()
+        ingest.consume_landing(spark, landing, lambda: ingest.start_incremental_ingest(stream, store, f"{work}/checkpoint"))
+        left = [f for f in os.listdir(landing) if f.endswith(".json")]
+        assert len(left) == 1 and os.path.getsize(os.path.join(landing, left[0])) == 0
 
     run()
     assert store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS).count() == 10
@@ -46,11 +48,9 @@ def test_incremental_ingest_is_exact_across_batches_and_restarts(spark):
     expected = plays_df(spark, rows).distinct()
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected).count() == 0
-    # Consumed files are moved to the archive (in the background, so the last ones may lag),
-    # and each batch left an audit event.
-    archived = [f for _, _, files in os.walk(f"{work}/archive") for f in files if f.endswith(".json")]
-    assert archived
-    assert store.history().count() >= 2
+    # All consumed files lie in the archive, and each batch left an audit event.
+    archived = [f for _, _, files in os.walk(f"{work}/archive") for f in files if f.startswith("part-") and f.endswith(".json")]
+    assert len(archived) == store.history().count() == 5
     run()  # nothing new: nothing changes
     assert store.read_raw(schemas.EXTENDED_TABLE, schemas.RAW_PLAYS).count() == expected.count()
 
