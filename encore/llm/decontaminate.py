@@ -21,8 +21,9 @@ from encore.llm.words import map_texts
 from encore.tables import read_table
 
 MAX_ERROR_SHARE = 0.05
-# Characters of test items searched in one pass; a larger benchmark takes several passes.
-CHARS_PER_PASS = 20_000_000
+# Characters of test items searched in one pass; a larger benchmark takes several passes. The
+# matcher of a task takes about 70 bytes for each, so 200 MB at most.
+CHARS_PER_PASS = 3_000_000
 MATCH_SCHEMA = "doc_id long, item_id long, distance int"
 
 
@@ -99,13 +100,16 @@ class Matcher:
 
 
 def _passes(benchmark: DataFrame, chars_per_pass: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in parts of about `chars_per_pass` characters; items without text are left out."""
+    """The items in parts of about `chars_per_pass` characters; items without text are left out.
+
+    Items that share an id are in one part, so that the closest of them is found there.
+    """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("trim(text) != ''").distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // chars_per_pass) or 1
     for p in range(parts):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == p).collect()
-        yield sorted((r["item_id"], t) for r in rows if (t := normalize(r["text"])))
+        rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == p).collect()
+        yield sorted(((r["item_id"], t) for r in rows if (t := normalize(r["text"]))), key=str)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error_share: float = MAX_ERROR_SHARE,
@@ -114,7 +118,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, max_error_share:
 
     `docs` has doc_id and text, `benchmark` item_id and text; other columns are ignored. Null and
     empty texts match nothing. Repeated documents are reported as often as they occur; test items
-    that repeat an id and differ in text report the closest one.
+    that repeat an id and differ in text report the closest one, and so do those without an id.
     """
     def search(items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

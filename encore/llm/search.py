@@ -176,7 +176,7 @@ def _search_pass(docs: DataFrame, items: dict[int | None, set[bytes]], top: int)
 
     held = counts.filter("size(terms) > 0")
     vectors = map_texts(held, to_impacts, "doc_id long, length double, terms array<int>, impacts array<long>")
-    (vectors.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    (vectors.repartitionByRange(F.desc("length"), "doc_id").sortWithinPartitions(F.desc("length"))
      .withColumn("stretch", F.spark_partition_id()).write.parquet(f"{folder}/vectors"))
     vectors = spark.read.parquet(f"{folder}/vectors")
 

@@ -7,7 +7,7 @@ place of an id's next chunk is one directory entry plus the ones in part of one
 any token can be read without decoding its neighbours.
 
 A corpus is stored as segments of about `SEGMENT_TOKENS` ids in ascending document order, one
-row of a Parquet table each.
+row of an uncompressed Parquet table each.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ MAX_CACHED_WORDS = 400_000
 END_OF_DOCUMENT = 1
 SEGMENT_SCHEMA = ("part int, segment int, doc_ids binary, doc_starts binary, n_tokens long, "
                   "chunks array<binary>, more array<binary>, ranks array<binary>")
+# Stands for a missing doc_id; such documents come last.
+NO_ID = -2**63
 DOC_SCHEMA = "part int, segment int, doc_id long, at long, n_tokens long, ids_crc32 long"
 
 
@@ -48,6 +50,10 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        for text in ("the end of the day", "A b\n\n c.  D"):
+            apart = [i for word in text.split() for i in self.tokenizer.encode(word, add_special_tokens=False).ids]
+            if self.tokenizer.encode(text, add_special_tokens=False).ids != apart:
+                raise ValueError(f"{tokenizer_file} does not encode words on their own")
         self.known: dict[bytes, bytes] = {b"": b""}
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         lower = {c: self.tokenizer.normalizer.normalize_str(c) if self.tokenizer.normalizer else c
@@ -167,13 +173,15 @@ _SEGMENT_ARROW = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("doc
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> None:
     """Encode every whole text of `docs` (doc_id, text) and write its ids and `end_id` under `folder`.
 
-    Documents lie in ascending doc_id order; those that repeat an id lie next to each other. A
-    null text is empty. Rows without a doc_id cannot be addressed, so they fail the write.
+    Documents lie in ascending doc_id order; those that repeat an id lie next to each other, and
+    those without one come last. A null text is empty. A tokenizer whose ids for a word depend on
+    the words around it is refused.
     """
-    key = F.coalesce(F.col("doc_id").cast("long"), F.raise_error(F.lit("a document has no doc_id")).cast("long"))
-    rows = docs.select(key.alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = F.col("doc_id").asc_nulls_last()
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(order).sortWithinPartitions(order, "text")
+    rows = rows.withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     (map_texts(rows, _segments(tokenizer_file, end_id), SEGMENT_SCHEMA)
-     .write.option("compression", "zstd").parquet(folder))
+     .write.option("compression", "none").parquet(folder))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +206,49 @@ def describe_tokens(spark: SparkSession, folder: str) -> DataFrame:
     starts = (sizes.withColumn("within", before(Window.partitionBy("part").orderBy("segment"))).join(parts, "part")
               .select("part", "segment", (F.col("first") + F.col("within")).alias("first")))
     return (segments.mapInArrow(_documents, DOC_SCHEMA).join(starts, ["part", "segment"])
-            .select("doc_id", (F.col("first") + F.col("at")).alias("start"), "n_tokens", "ids_crc32"))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("first") + F.col("at")).alias("start"),
+                    "n_tokens", "ids_crc32"))
+
+
+def _document_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, segment, ids, starts in zip(*(c.to_pylist() for c in batch.columns)):
+            ids, starts = np.frombuffer(ids, "<i8"), np.frombuffer(starts, "<i8")
+            yield pa.RecordBatch.from_pydict({
+                "part": np.full(len(ids), part, np.int32), "segment": np.full(len(ids), segment, np.int32),
+                "doc_id": ids, "first": starts[:-1], "size": np.diff(starts)})
+
+
+def _take_asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            row = batch.slice(i, 1).to_pylist()[0]
+            doc_ids, positions, at = (np.array([a[k] for a in row["asked"]], np.int64) for k in ("doc_id", "position", "at"))
+            yield pa.RecordBatch.from_pydict({"doc_id": doc_ids, "position": positions, "id": take(row, at).astype(np.int64)})
+
+
+def read_tokens(spark: SparkSession, folder: str, asked: DataFrame) -> DataFrame:
+    """The ids at given places of stored documents: doc_id, position and id per row of `asked`.
+
+    `asked` has doc_id and position (from 0, the end mark included); places that do not exist are
+    left out. Only files that hold an asked document are read, and no other token is decoded.
+    """
+    segments = spark.read.parquet(folder)
+    places = (segments.select("part", "segment", "doc_ids", "doc_starts")
+              .mapInArrow(_document_places, "part int, segment int, doc_id long, first long, size long"))
+    wanted = (asked.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("position").cast("long").alias("position"))
+              .join(places, "doc_id").filter("position >= 0 and position < size")
+              .withColumn("at", F.col("first") + F.col("position")))
+    # An id is a few bytes, and a segment's places are dealt in lists of bounded length.
+    lists = (wanted.groupBy("part", "segment", F.expr(f"at div {SEGMENT_TOKENS // 16}").alias("stretch"))
+             .agg(F.collect_list(F.struct("doc_id", "position", "at")).alias("asked")))
+    kept = fresh_work_dir(spark, "asked")
+    lists.write.parquet(kept)
+    lists = spark.read.parquet(kept)
+    parts = [r["part"] for r in lists.select("part").distinct().collect()]
+    return (segments.filter(F.col("part").isin(parts)).select("part", "segment", "chunks", "more", "ranks")
+            .join(lists, ["part", "segment"]).select("asked", "chunks", "more", "ranks")
+            .mapInArrow(_take_asked, "doc_id long, position long, id long"))
 
 
 def corpus_tokenizer() -> str:

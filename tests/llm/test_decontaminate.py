@@ -59,3 +59,15 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert dc.find_benchmark_items(docs, none).count() == 0 and dc.drop_contaminated(docs, none).count() == 1
     assert dc.find_benchmark_items(docs.limit(0), none).count() == 0
+
+
+def test_items_without_an_id_and_with_a_repeated_one(spark):
+    rng = random.Random(8)
+    texts = [PLAIN(rng, 12) for _ in range(5)]
+    items = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[2][:-1] + "#"), (1, texts[2][:-2] + "##"), (2, texts[3])]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for chars in (10**6, 100):
+        found = dc.find_benchmark_items(docs, bench, chars_per_pass=chars).collect()
+        assert sorted(map(tuple, found)) == [(0, None, 0), (1, None, 0), (2, 1, 0), (3, 2, 0)]
+        assert [r["doc_id"] for r in dc.drop_contaminated(docs, bench, chars_per_pass=chars).collect()] == [4]

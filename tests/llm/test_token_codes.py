@@ -52,3 +52,23 @@ def test_sample_of_real_documents(spark, folder, sf0001):
     for r in docs.collect():
         ids = np.array([*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1], "<u4")
         assert got[r["doc_id"]] == zlib.crc32(ids.tobytes())
+
+
+def test_single_tokens_are_read_from_the_stored_corpus(spark, folder, monkeypatch):
+    df = spark.createDataFrame([(7 * i % 23, t) for i, t in enumerate(TEXTS)] + [(None, "no id")], "doc_id long, text string")
+    tc.write_tokens(df.repartition(3), folder, tc.corpus_tokenizer())
+    tokenizer, rng = Tokenizer.from_file(tc.corpus_tokenizer()), np.random.default_rng(1)
+    want = []
+    for i, text in enumerate(TEXTS):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        want += [(7 * i % 23, int(p), ids[p]) for p in set(rng.integers(0, len(ids), 5).tolist())]
+    asked = spark.createDataFrame([w[:2] for w in want] + [(0, 10**9), (99, 0), (0, -1)], "doc_id long, position long")
+    assert sorted(map(tuple, tc.read_tokens(spark, folder, asked).collect())) == sorted(want)
+    assert tc.describe_tokens(spark, folder).orderBy(tc.F.desc("start")).first()["doc_id"] is None
+
+
+def test_a_tokenizer_that_joins_words_is_refused():
+    import os
+
+    with pytest.raises(ValueError, match="on their own"):
+        tc.TextEncoder(os.path.join(os.path.dirname(tc.corpus_tokenizer()), "byte_bpe_50k.json"))
