@@ -51,8 +51,11 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Most of the remaining words at the corpus' target weights, each document once at most."""
-    placed = docs.withColumn("domain", mixing.corpus_domain(F.col("source")))
-    return mixing.mix_sources(placed, mixing.CORPUS_WEIGHTS, share=MIX_SHARE, max_epochs=1).select(*docs.columns)
+    used = ("doc_id", "text", "lang", "source")
+    names = {c: c if c in used else f"own_{i}" for i, c in enumerate(docs.columns)}
+    placed = docs.withColumnsRenamed(names).withColumn("domain", mixing.corpus_domain(F.col("source")))
+    mixed = mixing.mix_sources(placed, mixing.CORPUS_WEIGHTS, share=MIX_SHARE, max_epochs=1)
+    return mixed.select(*[F.col(name).alias(c) for c, name in names.items()])
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
