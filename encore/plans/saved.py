@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.plans.plays import ARTIST, timed_plays, utc_sql
+from encore.plans.plays import ARTIST, TITLE, timed_plays, utc_sql
 from encore.tables import read_table
 
 
@@ -48,6 +48,32 @@ def library_changes(exports: DataFrame) -> DataFrame:
                     F.when(F.col("now"), F.lit("added")).otherwise(F.lit("removed")).alias("change")))
 
 
+def saved_when_played(raw: DataFrame, exports: DataFrame) -> DataFrame:
+    """Per music play, whether its track was in the listener's library at that time.
+
+    The library at a play is the latest export that is not later than the play; of exports made at
+    one time, the one with the largest id counts. Before the first export `export_id` and `saved`
+    are NULL. A listener's exports are few and short without their tracks, so each play picks its
+    own from their list; the tracks are then matched by export, artist and title.
+    """
+    at = F.convert_timezone(None, F.lit("UTC"), F.col("exported_at"))
+    timed = exports.filter("exported_at is not null")
+    known = timed.groupBy("username").agg(F.array_sort(F.collect_list(F.struct(at.alias("at"), "export_id"))).alias("exports"))
+    plays = timed_plays(raw, ARTIST, TITLE).select("username", F.col("utc").alias("played_at"), F.col(ARTIST).alias("artist"),
+                                                   F.col(TITLE).alias("track"), "ms_played")
+    latest = F.try_element_at(F.filter("exports", lambda e: e["at"] <= F.col("played_at")), F.lit(-1))["export_id"]
+    entries = (timed.select("export_id", F.explode("tracks").alias("t")).select("export_id", "t.artist", "t.track")
+               .distinct().withColumn("found", F.lit(True)))
+    return (plays.join(known, "username", "left").withColumn("export_id", latest).drop("exports")
+            .join(entries, ["export_id", "artist", "track"], "left")
+            .select("username", "played_at", "artist", "track", "ms_played", "export_id",
+                    F.when(F.col("export_id").isNotNull(), F.coalesce("found", F.lit(False))).alias("saved")))
+
+
+def saved_when_played_job(spark: SparkSession, tables: str) -> DataFrame:
+    return saved_when_played(read_table(spark, tables, "plays_raw"), read_table(spark, tables, "library_exports"))
+
+
 def artist_discovery_lag_job(spark: SparkSession, tables: str) -> DataFrame:
     return artist_discovery_lag(read_table(spark, tables, "plays_raw"), read_table(spark, tables, "library_exports"))
 
@@ -81,3 +107,15 @@ SELECT username, o.export_id, exported_at, t.artist, t.track, 'removed' AS chang
 FROM o JOIN t ON t.export_id = o.prev
 WHERE NOT EXISTS (SELECT 1 FROM t b WHERE b.export_id = o.export_id AND b.artist = t.artist AND b.track = t.track)
 """
+
+SAVED_WHEN_PLAYED_SQL = f"""
+WITH p AS (SELECT username, {utc_sql('ts')} AS played_at, {ARTIST} AS artist, {TITLE} AS track, ms_played FROM plays_raw
+           WHERE {ARTIST} IS NOT NULL AND {TITLE} IS NOT NULL AND {utc_sql('ts')} IS NOT NULL),
+e AS (SELECT username, timezone('UTC', exported_at) AS at, max(export_id) AS export_id FROM library_exports
+      WHERE exported_at IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT DISTINCT export_id, t.artist, t.track FROM (SELECT export_id, unnest(tracks) AS t FROM library_exports))
+SELECT p.username, played_at, p.artist, p.track, ms_played, e.export_id,
+       CASE WHEN e.export_id IS NOT NULL THEN t.export_id IS NOT NULL END AS saved
+FROM p ASOF LEFT JOIN e ON p.username = e.username AND p.played_at >= e.at
+LEFT JOIN t ON t.export_id = e.export_id AND t.artist = p.artist AND t.track = p.track
+"""
