@@ -243,15 +243,18 @@ def _links(suspects: DataFrame, groups: DataFrame, words: int, percent: int) ->
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    sets = suspects.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    big = (sets.groupBy("component").agg(F.sum("n_shingles").alias("size")).filter(F.col("size") > half)
-           .select("component", F.lit(True).alias("big")))
+    # Large groups are few. Their short lists are written first, so that joining them deals no
+    # group's sets to one task.
+    sets = settle(suspects.select("doc_id", "n_shingles").join(groups.withColumnRenamed("node", "doc_id"), "doc_id"), "grouped")
+    big = settle(sets.groupBy("component").agg(F.sum("n_shingles").alias("size")).filter(F.col("size") > half)
+                 .select("component", F.lit(True).alias("big")), "big")
     # Slightly wider than linked sizes can differ, so that rounding never puts two bands between them.
     band = F.floor(F.log("n_shingles") / (-1.001 * math.log(percent / 100)))
     sets = sets.join(big, "component", "left").select("doc_id", "n_shingles", "component", F.explode(
         F.when(F.col("big"), F.array(band, band + 1)).otherwise(F.array(F.lit(-1).cast("long")))).alias("band"))
-    sizes = sets.groupBy("component", "band").agg(F.sum("n_shingles").alias("size"), F.min("doc_id").alias("pivot"))
-    sets = settle(sets.join(sizes, ["component", "band"]), "sets")
+    sizes = settle(sets.filter("band >= 0").groupBy("component", "band")
+                   .agg(F.sum("n_shingles").alias("size"), F.min("doc_id").alias("pivot")), "sizes")
+    sets = settle(sets.join(sizes, ["component", "band"], "left").withColumn("size", F.coalesce("size", F.lit(0))), "sets")
     total = sets.filter(F.col("size") <= half).agg(F.sum("n_shingles")).first()[0] or 0
     texts = suspects.select("doc_id", "text")
     link = lambda df: df.join(texts, "doc_id").groupBy("block").applyInArrow(_link_block(words, percent), EDGES)
