@@ -9,6 +9,7 @@ from encore.functions import times
 from encore.operators import periods as P
 from encore.plans import charts
 from encore.plans.plays import ARTIST, TITLE, timed_plays, utc_sql
+from encore.session import fresh_work_dir
 from encore.tables import read_table
 
 DAY_MICROS = 86_400_000_000
@@ -17,16 +18,22 @@ DAY_MICROS = 86_400_000_000
 def yearly_recap(raw: DataFrame) -> DataFrame:
     """Per listener and UTC year with a play: time, days, streak, new artists and favourites.
 
-    Plays are summed by day and by title first. The parts then meet as rows of one aggregate, so
-    no part is joined to another.
+    Plays are read once and summed by day and by name; these sums are stored, and all parts come
+    from them. The parts then meet as rows of one aggregate, so no part is joined to another.
     """
     year = F.year("utc").alias("year")
     plays = (timed_plays(raw).filter("ms_played > 0")
              .select("username", year, times.day_index("utc").alias("day"), F.col(ARTIST).alias("artist"),
                      F.col(TITLE).alias("track"), F.col("episode_show_name").alias("show"), "ms_played"))
-    days = plays.groupBy("username", "year", "day").agg(F.count("*").alias("n"), F.sum("ms_played").alias("ms"))
+    by_day, by_name = ["username", "year", "day"], ["username", "year", "artist", "track", "show"]
+    folder = fresh_work_dir(raw.sparkSession, "recap")
+    (plays.groupingSets([by_day, by_name], *by_day, *by_name[2:])
+     .agg(F.count("*").alias("n"), F.sum("ms_played").alias("ms"), F.grouping("day").alias("named"))
+     .write.partitionBy("named").parquet(folder))
+    sums = raw.sparkSession.read.schema("username string, year int, day int, artist string, track string, show string, "
+                                        "n long, ms long, named int").parquet(folder)
+    days, names = sums.filter("named = 0").select(*by_day, "n", "ms"), sums.filter("named = 1").select(*by_name, "ms")
     streaks = P.runs(days, ["username", "year"], "day").select("username", "year", F.col("length").alias("longest_streak"))
-    names = plays.groupBy("username", "year", "artist", "track", "show").agg(F.sum("ms_played").alias("ms"))
     artists = names.filter("artist is not null").groupBy("username", "year", "artist").agg(F.sum("ms").alias("ms"))
     new = (artists.groupBy("username", "artist").agg(F.min("year").alias("year"))
            .groupBy("username", "year").agg(F.count("*").alias("n_new_artists")))
