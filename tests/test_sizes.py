@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from encore.plans import quality
+from encore.plans import normalize, quality
+
+
+def plan(df) -> str:
+    return df._jdf.queryExecution().toString()
 
 
 def below_exchange(df) -> str:
@@ -22,3 +26,35 @@ def test_repeated_plays_are_dealt_out_before_they_are_counted(rows):
     report = quality.duplicate_rows_report(rows)
     assert [tuple(r) for r in report.orderBy("ms_played").collect()] == [("ann", i, 2) for i in range(10)]
     assert "Aggregate" not in below_exchange(report)
+
+
+@pytest.fixture
+def joins_split_early(spark):
+    """Joins without broadcasts that split a name's plays from a few bytes on."""
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def plays_of_one(spark, **columns):
+    """Plays of which nine in ten have the same names."""
+    popular = F.col("id") % 10 > 0
+    return spark.range(0, 20000, 1, 8).select("id", *[F.when(popular, F.lit(v)).otherwise(F.concat(F.lit(v), F.col("id"))).alias(k)
+                                                      for k, v in columns.items()])
+
+
+def test_a_popular_artist_is_split_over_tasks(spark, joins_split_early):
+    plays = plays_of_one(spark, master_metadata_album_artist_name="A", master_metadata_album_album_name="B")
+    artists = spark.createDataFrame([("A", "a2"), ("A", "a1"), ("A10", "a3")], "name string, uri string")
+    albums = spark.createDataFrame([("A", "B", "b1")], "artist string, album string, uri string")
+    out = normalize.ssot_table(plays, artists, albums, unique_dims=True)
+    found = {(r[0], r[1]): r[2] for r in out.groupBy("artist_uri", "album_uri").count().collect()}
+    assert found == {("a1", "b1"): 18000, ("a3", None): 1, (None, None): 1999}
+    out.collect()
+    assert "skew=true" in plan(out)
