@@ -58,3 +58,14 @@ def test_a_popular_artist_is_split_over_tasks(spark, joins_split_early):
     assert found == {("a1", "b1"): 18000, ("a3", None): 1, (None, None): 1999}
     out.collect()
     assert "skew=true" in plan(out)
+
+
+def test_a_popular_track_is_split_over_tasks(spark, joins_split_early):
+    plays = plays_of_one(spark, track_uri="t")
+    attributes = spark.createDataFrame([("t", "2024-01-01")], "track_uri string, fetched_at string")
+    for name in normalize.schemas.ATTRIBUTE_COLUMNS:
+        if name not in attributes.columns:
+            attributes = attributes.withColumn(name, F.lit(1))
+    out = normalize.enrich_with_attributes(plays, attributes)
+    assert len(out.collect()) == 20000
+    assert "skew=true" in plan(out)
