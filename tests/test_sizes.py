@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import normalize, quality
+from encore.sources.store import distinct_rows
 
 
 def plan(df) -> str:
@@ -22,6 +23,11 @@ def rows(spark):
     return spark.range(60).select(F.lit("ann").alias("username"), (F.col("id") % 50).alias("ms_played"))
 
 
+def test_distinct_plays_are_dealt_out_before_they_are_compared(rows):
+    assert distinct_rows(rows).count() == 50
+    assert "Aggregate" not in below_exchange(distinct_rows(rows))
+
+
 def test_repeated_plays_are_dealt_out_before_they_are_counted(rows):
     report = quality.duplicate_rows_report(rows)
     assert [tuple(r) for r in report.orderBy("ms_played").collect()] == [("ann", i, 2) for i in range(10)]
