@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -56,3 +57,11 @@ def test_large_audiences_are_judged_by_samples(spark):
 def test_given_plays(spark, data_root):
     check(spark, read_table(spark, os.path.join(data_root, "sf0.1"), "plays_raw"), 1e-9)
     check(spark, read_table(spark, os.path.join(data_root, "odd"), "plays_raw"), 1e-9)
+
+
+def test_only_the_best_pairs_are_shuffled(spark):
+    plays = plays_df(spark, [play("2024-01-01T00:00:00Z", artist=a, username=u) for a in "ABC" for u in ("u1", "u2")])
+    found = similar.similar_artists(plays, fresh_work_dir(spark, "test-best-pairs"))
+    assert found.count() == 6
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(a#\w+, b#\w+", plan)
