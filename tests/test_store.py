@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from encore import schemas
 from encore.session import fresh_work_dir
-from encore.sources.store import Store, current_parts
+from encore.sources import store as stores
+from encore.sources.store import Store, current_parts, keys_path
 
 TABLE, COLUMNS = schemas.EXTENDED_TABLE, ("username", "ts", "ms_played")
 
@@ -97,3 +98,20 @@ def test_undeclared_columns_are_kept_by_name(spark):
     assert [tuple(r) for r in store.undeclared_fields(TABLE, schemas.RAW_PLAYS).collect()] == [("rating", "int", "rated")]
     with pytest.raises(ValueError, match="rating"):
         merge(store, plain.withColumn("rating", F.array(F.lit(1))), "other type")
+
+
+def test_new_rows_are_stored_without_a_shuffle(spark):
+    store, rows = Store(spark, fresh_work_dir(spark, "test-no-shuffle")), loads(spark, 1, 50)[0]
+    keys = store._write_keys(rows, F.xxhash64("username"), keys_path(store._new_part(TABLE)))
+    unseen = store._unseen_rows(rows, keys, [])
+    assert "Exchange" not in unseen._jdf.queryExecution().executedPlan().toString() and unseen.count() == 50
+
+
+@pytest.mark.parametrize("few_keys", [0, stores.FEW_KEYS])
+def test_repeated_and_stored_rows_are_kept_once(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(stores, "FEW_KEYS", few_keys)
+    store, (first, second, third) = Store(spark, fresh_work_dir(spark, "test-once")), loads(spark, 3)
+    merge(store, first.unionByName(second).unionByName(first), "a")
+    _, added = merge(store, second.unionByName(third).unionByName(third), "b")
+    assert sorted_rows(added, *COLUMNS) == sorted_rows(third, *COLUMNS)
+    assert sorted_rows(store.read_raw(TABLE, schemas.RAW_PLAYS), *COLUMNS) == sorted_rows(first.unionByName(second).unionByName(third), *COLUMNS)
