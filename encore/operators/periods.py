@@ -35,18 +35,19 @@ def period_label(idx: Column | str, grain: str) -> Column:
     return times.month_index_label(idx) if grain == MONTHLY else times.day_index_label(idx)
 
 
-def both_grain_counts(plays: DataFrame, keys: Sequence[str], ts: str = "utc") -> DataFrame:
-    """Play counts per key, grain ('Monthly', 'Daily') and period index, from one scan.
+def active_periods(plays: DataFrame, keys: Sequence[str], ts: str = "utc") -> DataFrame:
+    """The distinct months and days in which each key was played: keys, period ('Monthly', 'Daily') and idx.
 
-    Each play is expanded into its month row and its day row before a single partial
-    aggregate, so both grains share one scan and one shuffle; windows then partition by the
-    keys and `period`.
+    A key's days are gathered in one row before the shuffle, so its names are moved once for each
+    task and not for each day. All rows of a key then lie together, and windows over the keys and
+    `period` need no further shuffle. A key has at most one entry for each day of the calendar.
     """
-    grains = F.array(F.struct(F.lit(MONTHLY).alias("period"), times.month_index(ts).alias("idx")),
-                     F.struct(F.lit(DAILY).alias("period"), times.day_index(ts).alias("idx")))
-    return (plays.select(*keys, F.inline(grains))
-            .groupBy(*keys, "period", "idx")
-            .agg(F.count(F.lit(1)).alias("n")))
+    days = plays.groupBy(*keys).agg(F.collect_set(times.day_index(ts)).alias("_days"))
+    months = F.array_distinct(F.transform("_days", lambda d: times.month_index(F.date_from_unix_date(d))))
+
+    def rows(idx: Column | str, grain: str) -> Column:
+        return F.transform(idx, lambda i: F.struct(F.lit(grain).alias("period"), i.alias("idx")))
+    return days.select(*keys, F.inline(F.concat(rows(months, MONTHLY), rows("_days", DAILY))))
 
 
 def grain_label(idx: Column | str, period: Column | str = "period") -> Column:

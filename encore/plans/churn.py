@@ -20,8 +20,7 @@ from encore.tables import read_table
 
 def period_churn(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Status per key and active month and day, both grains in one table."""
-    counts = P.both_grain_counts(plays, keys)
-    return (P.lifecycle_status(counts, [*keys, "period"])
+    return (P.lifecycle_status(P.active_periods(plays, keys), [*keys, "period"])
             .select("period", P.grain_label("idx").alias("year_month"), *keys,
                     F.col("status").alias("final_status")))
 

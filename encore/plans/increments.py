@@ -20,7 +20,7 @@ from encore import schemas
 from encore.operators import contracts as C
 from encore.operators import periods as P
 from encore.plans import churn, ingest, quality
-from encore.plans.plays import ARTIST, TITLE, timed_plays
+from encore.plans.plays import ARTIST, NAME_COLUMNS, TITLE, timed_plays
 from encore.plans.refresh import DERIVED, changed_types
 from encore.session import fresh_work_dir
 from encore.sources.store import LOAD_ID, Store, local_now_iso, new_load_id, read_if_exists
@@ -30,11 +30,23 @@ from encore.tables import read_table
 # table. Charts rank all names of a month, so they are one bucket.
 KEYS = {"skip_rate": (ARTIST, ARTIST), "churn_artist": (ARTIST, "artist_name"), "churn_tracks": (ARTIST, "artist_name"),
         "churn_monthly_snapshot": (ARTIST, "artist_name"), "streaks_tracks_agg": (TITLE, "track"), "streaks_artist_agg": (TITLE, "track")}
+# Columns that name what a row is about, in any derived table.
+NAMES = {"artist_name", "track_name", "artist", "track", *NAME_COLUMNS}
 PLAYS_PER_BUCKET, LEAST_BUCKETS = 5_000_000, 16
 LOG = "version string, at string, buckets array<int>, n_bucket int, columns string, plays_at string"
 CHANGES = "table_name string, n_added long, n_removed long, n_row long"
 
 
+def signed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each distinct row with how often more it is in `new` than in `old`, as `_sign`.
+
+    Rows of the same names stay together on their way, so that repeated names compress well.
+    """
+    both = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    names = [c for c in new.columns if c in NAMES]
+    return (both.repartition(*names) if names else both).groupBy(*new.columns).agg(F.sum("_sign").alias("_sign"))
+
+
 @dataclass
 class Bucketed:
     """A derived table as its log tells it: the current version of each bucket."""
@@ -67,13 +79,13 @@ class Bucketed:
         """
         spark, version = self.store.spark, new_load_id("v")
         columns = T.StructType([T.StructField(f.name, f.dataType, True) for f in rows.schema.fields])
-        (rows.withColumns({"version": F.lit(version), "bucket": bucket.cast("int")}).hint("rebalance", "bucket")
-         .write.mode("append").partitionBy("version", "bucket").parquet(f"{self.root}/rows"))
-        new = self._read(columns, dict.fromkeys(buckets, version)).withColumn("_sign", F.lit(1))
+        placed = rows.withColumns({"version": F.lit(version), "bucket": bucket.cast("int")})
+        if len(buckets) > 1:  # rows of one bucket are written where they are
+            placed = placed.hint("rebalance", "bucket")
+        placed.write.mode("append").partitionBy("version", "bucket").parquet(f"{self.root}/rows")
+        new = self._read(columns, dict.fromkeys(buckets, version))
         old = [b for b in buckets if b in self.current]
-        if old:
-            new = new.unionByName(self.read(old).withColumn("_sign", F.lit(-1)))
-            new = new.groupBy(*columns.names).agg(F.sum("_sign").alias("_sign"))
+        new = signed_rows(new, self.read(old)) if old else new.withColumn("_sign", F.lit(1))
         added, removed = new.agg(F.sum(F.greatest("_sign", F.lit(0))), F.sum(F.greatest(-F.col("_sign"), F.lit(0)))).first()
         step = (version, local_now_iso(), buckets, n_bucket, columns.json(), plays_at)
         spark.createDataFrame([step], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")

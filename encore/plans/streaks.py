@@ -53,8 +53,7 @@ def streaks_track(raw: DataFrame, k: int = CHART_SIZE, merge_equal_lengths: bool
 
 def listening_streaks(plays: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ranked monthly and daily runs of consecutive active periods per key."""
-    counts = P.both_grain_counts(plays, keys).select(*keys, "period", "idx")
-    s = P.ranked_streaks(counts, [*keys, "period"])
+    s = P.ranked_streaks(P.active_periods(plays, keys), [*keys, "period"])
     return s.select("period", *keys, "nth_streak", "cnt_streaks",
                     P.grain_label("start_idx").alias("streak_start_date"),
                     P.grain_label("end_idx").alias("streak_end_date"), "streak_rank")
@@ -84,8 +83,7 @@ def streaks_artist_agg(raw: DataFrame, offset_hours: int = 0) -> DataFrame:
     """Streaks whose sequences run per title across all its artists (equal to
     streaks_tracks_agg when every title has one artist)."""
     plays = timed_plays(raw, TITLE, offset_hours=offset_hours).withColumnRenamed(TITLE, "track").withColumnRenamed(ARTIST, "artist")
-    pairs = P.both_grain_counts(plays, ["track", "artist"]).select("track", "artist", "period", "idx")
-    s = shared_title_streaks(pairs, ["track", "period"], "artist")
+    s = shared_title_streaks(P.active_periods(plays, ["track", "artist"]), ["track", "period"], "artist")
     return s.select("period", "track", "artist", "nth_streak", "cnt_streaks",
                     P.grain_label("start_idx").alias("streak_start_date"),
                     P.grain_label("end_idx").alias("streak_end_date"), "streak_rank")

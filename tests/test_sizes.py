@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from builders import play, plays_df
 from pyspark.sql import functions as F
 
-from encore.plans import normalize, quality
+from encore.plans import churn, increments, normalize, quality, streaks
 from encore.sources.store import distinct_rows
 
 
@@ -34,6 +35,23 @@ def test_repeated_plays_are_dealt_out_before_they_are_counted(rows):
     assert "Aggregate" not in below_exchange(report)
 
 
+@pytest.mark.parametrize("derive", [churn.churn_tracks, churn.churn_artist, streaks.streaks_tracks_agg, streaks.streaks_by_artist])
+def test_names_are_moved_once_for_all_their_days(spark, derive):
+    plays = plays_df(spark, [play(f"2024-0{m}-0{d}T00:00:00Z") for m in (1, 2) for d in (1, 2, 3)])
+    table = derive(plays)
+    assert table._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["period"] for r in table.collect()} == {"Monthly", "Daily"}
+
+
+def test_rows_of_the_same_names_stay_together_when_versions_are_compared(spark):
+    old = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", None)], "artist string, status string")
+    new = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", None), ("c", "z")], "artist string, status string")
+    out = increments.signed_rows(new, old)
+    assert {tuple(r) for r in out.collect()} == {("a", "x", 1), ("a", "y", -1), ("b", None, 0), ("c", "z", 1)}
+    exchange = next(line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line)
+    assert "status" not in exchange.split("]")[0]
+
+
 @pytest.fixture
 def joins_split_early(spark):
     """Joins without broadcasts that split a name's plays from a few bytes on."""
