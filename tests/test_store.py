@@ -115,3 +115,11 @@ def test_repeated_and_stored_rows_are_kept_once(spark, monkeypatch, few_keys):
     _, added = merge(store, second.unionByName(third).unionByName(third), "b")
     assert sorted_rows(added, *COLUMNS) == sorted_rows(third, *COLUMNS)
     assert sorted_rows(store.read_raw(TABLE, schemas.RAW_PLAYS), *COLUMNS) == sorted_rows(first.unionByName(second).unionByName(third), *COLUMNS)
+
+
+def test_rows_stay_in_place_while_their_marks_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(stores, "FEW_KEYS", 1)
+    store, rows = Store(spark, fresh_work_dir(spark, "test-marks")), loads(spark, 1, 50)[0]
+    rows = rows.unionByName(rows.filter("ms_played < 3"))  # three rows repeat
+    unseen = store._unseen_rows(rows, store._write_keys(rows, F.xxhash64("username"), keys_path(store._new_part(TABLE))), [])
+    assert "LeftAnti, BuildRight" in unseen._jdf.queryExecution().executedPlan().toString() and unseen.count() == 50
