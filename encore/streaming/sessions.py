@@ -15,10 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from encore.functions import times
 from encore.plans.plays import timed_plays
 from encore.plans.sessions import SESSION_GAP_MINUTES
-from encore.sources.store import LOAD_ID, Store, read_if_exists
+from encore.sources.store import FEW_KEYS, LOAD_ID, MARKS_PER_KEY, Store, few, read_if_exists
 from encore.streaming.ingest import start_incremental_ingest
 
 SPAN = "username string, session_start timestamp_ntz, session_end timestamp_ntz, n_plays long, ms long"
+# Up to so many spans of a batch are broadcast, as one number each.
+MOST_SPANS = MARKS_PER_KEY * FEW_KEYS
 
 
 def _pause(minutes: int) -> F.Column:
@@ -59,26 +61,45 @@ def changed_sessions(new: DataFrame, stored: DataFrame, gap_minutes: int = SESSI
     return merged.select("username", F.explode(F.concat(F.array(whole), gone)).alias("s")).select("username", "s.*")
 
 
-def _current(spark: SparkSession, result_path: str, before: str | None = None, first: object = None, last: object = None) -> DataFrame:
-    """Stored sessions, as they were before batch `before`, that touch the time from `first` to `last`.
+def _versions(spark: SparkSession, result_path: str) -> DataFrame:
+    """Every row that any batch has written: a session has one for each batch that changed it."""
+    schema = T.StructType.fromDDL(f"{SPAN}, {LOAD_ID} string")
+    rows = read_if_exists(spark, result_path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
-    A session's start never changes while it exists and its end only moves on, so the time limits
-    can go to the files: no version that they leave out is newer than one that they keep.
-    """
-    rows = read_if_exists(spark, result_path, T.StructType.fromDDL(f"{SPAN}, {LOAD_ID} string"))
-    if rows is None:
-        return spark.createDataFrame([], SPAN)
-    if before is not None:
-        rows = rows.filter((F.col(LOAD_ID) < before) & (F.col("session_end") >= F.lit(first)) & (F.col("session_start") <= F.lit(last)))
+
+def _current(versions: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct("session_end", "n_plays", "ms"), LOAD_ID).alias("s")
-    return rows.groupBy("username", "session_start").agg(latest).select("username", "session_start", "s.*").filter("n_plays > 0")
+    return versions.groupBy("username", "session_start").agg(latest).select("username", "session_start", "s.*").filter("n_plays > 0")
+
+
+def reachable(versions: DataFrame, new: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, most_spans: int = MOST_SPANS) -> DataFrame:
+    """`versions` without most sessions that no span of `new` can extend or join.
+
+    Late plays are few against the stored ones, so a listener's sessions on days without a new play
+    are left out before anything is shuffled. Sessions that run past midnight all stay. More than
+    `most_spans` new spans are not broadcast; then all sessions of their listeners stay.
+
+    A session's start never changes while it exists and its end only moves on, so no version that is
+    left out is newer than one that stays.
+    """
+    if new.count() > most_spans:
+        listeners = few(new.select(F.col("username").alias("listener")).distinct())
+        return versions.join(listeners, F.col("username").eqNullSafe(F.col("listener")), "left_semi")
+    pause, past_midnight = _pause(gap_minutes), 0
+    days = F.sequence(F.to_date(F.col("session_start") - pause), F.to_date(F.col("session_end") + pause))
+    reached = (new.select("username", F.explode(days).alias("day")).select(F.xxhash64("username", "day").alias("reached"))
+               .union(new.sparkSession.range(past_midnight, past_midnight + 1)))
+    day = F.to_date("session_start")
+    key = F.when(day == F.to_date("session_end"), F.xxhash64(F.col("username"), day)).otherwise(past_midnight)
+    return versions.join(F.broadcast(reached), key == F.col("reached"), "left_semi")
 
 
 def start_live_sessions(stream: DataFrame, store: Store, checkpoint: str, result_path: str,
                         gap_minutes: int = SESSION_GAP_MINUTES) -> StreamingQuery:
     """Merge plays into the store and keep each listener's sessions current in `result_path`.
 
-    A batch reads only stored sessions of its own listeners and time, and writes only what it
+    A batch compares only stored sessions of its own listeners and days, and writes only what it
     changed, under its own id; run again after a failure, it writes the same again.
     """
     spark = store.spark
@@ -89,9 +110,9 @@ def start_live_sessions(stream: DataFrame, store: Store, checkpoint: str, result
             first, last = new.agg(F.min("session_start") - _pause(gap_minutes), F.max("session_end") + _pause(gap_minutes)).first()
             if first is None:
                 return
-            listeners = new.select(F.col("username").alias("listener")).distinct()
-            stored = _current(spark, result_path, load_id, first, last)
-            stored = stored.join(listeners, F.col("username").eqNullSafe(F.col("listener")), "left_semi")
+            earlier = _versions(spark, result_path).filter(
+                (F.col(LOAD_ID) < load_id) & (F.col("session_end") >= F.lit(first)) & (F.col("session_start") <= F.lit(last)))
+            stored = _current(reachable(earlier, new, gap_minutes))
             changed_sessions(new, stored, gap_minutes).write.mode("overwrite").parquet(f"{result_path}/{LOAD_ID}={load_id}")
         finally:
             new.unpersist()
@@ -100,5 +121,5 @@ def start_live_sessions(stream: DataFrame, store: Store, checkpoint: str, result
 
 def read_live_sessions(spark: SparkSession, result_path: str) -> DataFrame:
     """The sessions as they stand: username, session_start, session_end, n_plays, minutes_played."""
-    return (_current(spark, result_path)
+    return (_current(_versions(spark, result_path))
             .select("username", "session_start", "session_end", "n_plays", (F.col("ms") / 60000.0).alias("minutes_played")))

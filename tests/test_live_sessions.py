@@ -64,3 +64,16 @@ def test_a_batch_run_again_changes_nothing(spark):
     assert sorted(r["n_plays"] for r in stored.collect()) == [1, 1, 2]
     joined = sessions.changed_sessions(sessions.play_spans(plays_df(spark, [play(at(40))])), stored)
     assert sorted_rows(joined, "n_plays", F.minute("session_end").alias("m")) == [(0, 55), (4, 55)]
+
+
+def test_a_batch_compares_only_sessions_that_its_plays_can_reach(spark):
+    day = 24 * 60
+    stored = sessions.changed_sessions(
+        sessions.play_spans(plays_df(spark, [play(at(m)) for m in (600, day - 10, day + 10, 2 * day + 5, 5 * day)] + [play(at(600), username="u2")])),
+        sessions.play_spans(plays_df(spark, [])))
+    new = sessions.play_spans(plays_df(spark, [play(at(2 * day - 20))]))
+    got = sessions.reachable(stored, new).orderBy("session_start").collect()
+    # The first runs past midnight; the second begins 25 minutes after the new play, on the next day.
+    assert [(r["session_start"].day, r["n_plays"]) for r in got] == [(1, 2), (3, 1)]
+    assert {r["username"] for r in sessions.reachable(stored, new, most_spans=0).collect()} == {"u1"}
+    assert sessions.reachable(stored, new, most_spans=0).count() == 4
