@@ -132,6 +132,14 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
+def test_compressed_csv_keeps_text_with_line_breaks(spark):
+    rows = plays_df(spark, [play("2024-01-01T00:00:00Z", artist='a "b",\nc', title="", album=None)])
+    folder = fresh_work_dir(spark, "test-csv")
+    quality.write_csv_table(rows, folder, compression="gzip")
+    assert all(f.endswith(".csv.gz") for f in spark.read.text(folder).inputFiles())
+    assert quality.read_csv_table(spark, folder, schemas.RAW_PLAYS).collect() == rows.collect()
+
+
 def test_quarantine_and_valid_rows_partition_the_input(spark, odd_root):
     raw = _raw(spark, odd_root)
     folder = fresh_work_dir(spark, "test-quarantine")
